@@ -1,19 +1,23 @@
-"""Running totals and next-row lookups over each entity's ordered rows.
+"""Running totals, next-row and last-seen values over each entity's ordered rows.
 
 A window partitioned by the entity alone sends every row of an entity to one
 task, so an entity holding a third of the table would stall the job. This scan
-works in two levels instead:
-
-1. rows are windowed within ``(entity, chunk)``, where the chunk is a coarse,
-   order-compatible key such as the hour of the first order column; each chunk
-   yields its totals and its first row's values;
-2. the much smaller chunk table is windowed per entity to get, for every chunk,
-   the totals of all earlier chunks and the first values of the next chunk;
-3. the chunk results are joined back on ``(entity, chunk)``.
-
-No task ever holds more than one chunk of rows, and the per-entity window in
-step 2 holds one row per chunk, which is bounded by the time span, not by the
-data volume.
+splits *heavy* entities into chunks:
+
+* :func:`heavy_keys` finds the entities with at least ``chunk_rows`` rows from a
+  Bernoulli sample (at most ``max_keys`` of them, so the list handed to the
+  plan has a fixed bound). If there is none, the scan is a plain window.
+* Otherwise heavy entities are split by a coarse, order-compatible chunk key
+  (the hour of the first order column) and every other entity is one chunk.
+  An aggregate, combined map-side, gives every chunk its row count, totals,
+  first and last values; the small chunk table is windowed per entity to get,
+  for every chunk, what all earlier chunks add up to and the first values of
+  the next chunk; rows are joined to their chunk's offsets on
+  ``(entity, chunk)`` and windowed within ``(entity, chunk)``, reusing the
+  join's partitioning.
+
+No task holds more than one chunk of rows, and the per-entity window over the
+chunk table holds one row per chunk, bounded by the time span.
 """
 
 from __future__ import annotations
@@ -22,81 +26,145 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _CHUNK = "_chunk"
-_RN = "_rn"
-_N = "_n"
+# Entities with at least this many rows are split into chunks.
+CHUNK_ROWS = 1_000_000
+# At most this many heavy entities are chunked (the largest ones).
+MAX_HEAVY_KEYS = 10_000
 
 
 def hour_chunk(column: str) -> Column:
-    """Hour-wide chunks of a timestamp column; monotone in the column."""
-    return F.date_trunc("hour", F.col(column))
+    """Hours since 1970-01-01 of a timestamp's wall-clock value; never null.
+
+    Works on the wall clock (date and hour) so it never decreases along the
+    column, whatever the session time zone and its daylight-saving shifts.
+    """
+    c = F.col(column)
+    hours = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(c)
+    return F.coalesce(hours, F.lit(0).cast("bigint"))
+
+
+def heavy_keys(
+    df: DataFrame, entity: str, chunk_rows: int = CHUNK_ROWS, max_keys: int = MAX_HEAVY_KEYS, seed: int = 11
+) -> list | None:
+    """Entities with (an estimated) ``chunk_rows`` rows or more, largest first.
+
+    Returns None when the entity column is not atomic (every entity is then
+    treated as heavy). Counts come from a sample expected to hold about 200
+    rows of an entity at the threshold, so the aggregate stays small.
+    """
+    if not isinstance(df.schema[entity].dataType, T.AtomicType):
+        return None
+    n = df.count()
+    if n < chunk_rows:
+        return []
+    fraction = min(1.0, 200.0 / chunk_rows)
+    sample = df.select(entity) if fraction >= 1.0 else df.select(entity).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(entity).agg(F.count(F.lit(1)).alias("_c"))
+    rows = (
+        counts.where(F.col("_c") >= 0.5 * fraction * chunk_rows)
+        .orderBy(F.col("_c").desc())
+        .limit(max_keys)
+        .collect()
+    )
+    return [r[0] for r in rows]
+
+
+def chunk_for(df: DataFrame, entity: str, time_column: str, chunk_rows: int = CHUNK_ROWS) -> Column | None:
+    """The chunk key for :func:`scan`: hours for heavy entities, 0 for the rest.
+
+    None (no chunking) when no entity is heavy.
+    """
+    heavy = heavy_keys(df, entity, chunk_rows)
+    if heavy is None:
+        return hour_chunk(time_column)
+    if not heavy:
+        return None
+    return F.when(F.col(entity).isin(heavy), hour_chunk(time_column)).otherwise(F.lit(0).cast("bigint"))
 
 
 def scan(
     df: DataFrame,
     entity: str,
-    order: Sequence[Column],
-    chunk: Column,
+    order: Sequence[str],
+    chunk: Column | None,
     sums: Mapping[str, Column] | None = None,
     leads: Mapping[str, str] | None = None,
+    lasts: Mapping[str, str] | None = None,
+    last_row: str | None = None,
 ) -> DataFrame:
-    """Add running sums and next-row values per entity in ``order``.
-
-    ``order`` must be a total order up to rows that are interchangeable, and
-    ``chunk`` must never decrease along it (e.g. the hour of its first column).
+    """Add running values per entity in ``order``.
 
-    * ``sums``: output name -> numeric expression; the output is the inclusive
-      running sum of the expression over the entity's rows.
-    * ``leads``: output name -> column; the output is that column's value on the
-      entity's next row, null on the last row.
+    ``order`` names columns sorted ascending with nulls first; it must be a
+    total order up to interchangeable rows. ``chunk`` must never decrease along
+    it (see :func:`chunk_for`); None means one window per entity.
 
-    Adds ``<name>`` for every sum and lead, plus ``<name>_exists`` for every lead
-    (true unless the row is the entity's last).
+    * ``sums``: name -> numeric expression; inclusive running sum.
+    * ``leads``: name -> column; the value on the entity's next row (null on the
+      last row), plus ``<name>_exists``, false only on the last row.
+    * ``lasts``: name -> column; the last non-null value up to this row.
+    * ``last_row``: name of a boolean column marking the entity's last row.
     """
     sums = dict(sums or {})
     leads = dict(leads or {})
+    lasts = dict(lasts or {})
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    if chunk is None:
+        w = Window.partitionBy(entity).orderBy(*ordered)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out: dict[str, Column] = {}
+        for name, expr in sums.items():
+            out[name] = F.sum(expr).over(upto)
+        for name, src in leads.items():
+            out[name] = F.lead(src).over(w)
+            out[f"{name}_exists"] = F.lead(F.lit(1)).over(w).isNotNull()
+        for name, src in lasts.items():
+            out[name] = F.last(src, ignorenulls=True).over(upto)
+        if last_row:
+            out[last_row] = F.lead(F.lit(1)).over(w).isNull()
+        return df.withColumns(out)
+
     base = df.withColumn(_CHUNK, chunk)
     for name, expr in sums.items():
         base = base.withColumn(f"_m_{name}", expr)
 
-    w = Window.partitionBy(entity, _CHUNK).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_cols = [
-        F.row_number().over(w).alias(_RN),
-        F.count(F.lit(1)).over(whole).alias(_N),
-    ]
-    for name in sums:
-        local_cols.append(F.sum(f"_m_{name}").over(upto).alias(f"_run_{name}"))
-        local_cols.append(F.sum(f"_m_{name}").over(whole).alias(f"_tot_{name}"))
-    for name, src in leads.items():
-        local_cols.append(F.lead(src).over(w).alias(f"_lead_{name}"))
-        local_cols.append(F.first(src).over(whole).alias(f"_first_{name}"))
-    local = base.select("*", *local_cols)
-
+    key = F.struct(*[F.col(c) for c in order])
+    chunks = base.groupBy(entity, _CHUNK).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(f"_m_{name}").alias(f"_tot_{name}") for name in sums],
+        *[F.min_by(F.col(src), key).alias(f"_first_{name}") for name, src in leads.items()],
+        *[
+            F.max_by(F.col(src), F.when(F.col(src).isNotNull(), key)).alias(f"_clast_{name}")
+            for name, src in lasts.items()
+        ],
+    )
     wc = Window.partitionBy(entity).orderBy(_CHUNK)
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
-    heads = local.where(F.col(_RN) == 1).select(
+    offsets = chunks.select(
         entity,
         _CHUNK,
-        *[
-            F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
-            for name in sums
-        ],
+        "_n",
+        *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums],
         *[F.lead(f"_first_{name}").over(wc).alias(f"_next_{name}") for name in leads],
+        *[F.last(f"_clast_{name}", ignorenulls=True).over(before).alias(f"_prev_{name}") for name in lasts],
         F.lead(_CHUNK).over(wc).isNotNull().alias("_has_next_chunk"),
     )
 
-    joined = local.join(heads, [entity, _CHUNK])
-    last_in_chunk = F.col(_RN) == F.col(_N)
+    joined = base.join(offsets, [entity, _CHUNK])
+    w = Window.partitionBy(entity, _CHUNK).orderBy(*ordered)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_in_chunk = F.row_number().over(w) == F.col("_n")
     out = {}
     for name in sums:
-        out[name] = F.col(f"_off_{name}") + F.col(f"_run_{name}")
-    for name in leads:
-        out[name] = F.when(last_in_chunk, F.col(f"_next_{name}")).otherwise(
-            F.col(f"_lead_{name}")
-        )
+        out[name] = F.col(f"_off_{name}") + F.sum(f"_m_{name}").over(upto)
+    for name, src in leads.items():
+        out[name] = F.when(last_in_chunk, F.col(f"_next_{name}")).otherwise(F.lead(src).over(w))
         out[f"{name}_exists"] = ~last_in_chunk | F.col("_has_next_chunk")
+    for name, src in lasts.items():
+        out[name] = F.coalesce(F.last(src, ignorenulls=True).over(upto), F.col(f"_prev_{name}"))
+    if last_row:
+        out[last_row] = last_in_chunk & ~F.col("_has_next_chunk")
     helper = [c for c in joined.columns if c.startswith("_") and c not in df.columns]
     return joined.withColumns(out).drop(*helper)

@@ -8,7 +8,8 @@ non-null origins in that order followed by its last non-null destination. A
 country; the reset country itself belongs to no run.
 
 All operators here are skew-tolerant unless noted: ordering work goes through
-:mod:`legwork.operators.sequence_scan`, and per-entity results come from
+:mod:`legwork.operators.sequence_scan`, which splits entities of at least
+``chunk_rows`` rows into hour chunks, and per-entity results come from
 aggregates that combine partially before the shuffle.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.sequence_scan import hour_chunk, scan
+from legwork.operators.sequence_scan import CHUNK_ROWS, chunk_for, scan
 
 ENTITY = "passenger_id"
 LEG_ORDER = ("departs_at", "flight_id", "origin", "destination")
@@ -33,15 +34,21 @@ def leg_order(cols: Sequence[str] = LEG_ORDER) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def _chunk(cols: Sequence[str]) -> Column:
-    return hour_chunk(cols[0])
+def _chunk(legs: DataFrame, entity: str, order: Sequence[str], chunk_rows: int,
+           chunk_source: DataFrame | None) -> Column | None:
+    return chunk_for(chunk_source if chunk_source is not None else legs, entity, order[0], chunk_rows)
 
 
 def number_legs(
-    legs: DataFrame, entity: str = ENTITY, order: Sequence[str] = LEG_ORDER
+    legs: DataFrame,
+    entity: str = ENTITY,
+    order: Sequence[str] = LEG_ORDER,
+    chunk_rows: int = CHUNK_ROWS,
+    chunk_source: DataFrame | None = None,
 ) -> DataFrame:
     """All leg columns plus ``leg_no``: 1, 2, ... per entity in leg order."""
-    return scan(legs, entity, leg_order(order), _chunk(order), sums={"leg_no": F.lit(1).cast("bigint")})
+    chunk = _chunk(legs, entity, order, chunk_rows, chunk_source)
+    return scan(legs, entity, order, chunk, sums={"leg_no": F.lit(1).cast("bigint")})
 
 
 def running_origins(
@@ -75,14 +82,18 @@ def last_leg(legs: DataFrame, entity: str = ENTITY, order: Sequence[str] = LEG_O
 
 
 def continuity_breaks(
-    legs: DataFrame, entity: str = ENTITY, order: Sequence[str] = LEG_ORDER
+    legs: DataFrame,
+    entity: str = ENTITY,
+    order: Sequence[str] = LEG_ORDER,
+    chunk_rows: int = CHUNK_ROWS,
+    chunk_source: DataFrame | None = None,
 ) -> DataFrame:
     """Legs whose non-null destination differs from the next leg's non-null origin."""
     s = scan(
         legs,
         entity,
-        leg_order(order),
-        _chunk(order),
+        order,
+        _chunk(legs, entity, order, chunk_rows, chunk_source),
         sums={"leg_no": F.lit(1).cast("bigint")},
         leads={"next_origin": ORIGIN},
     )
@@ -97,6 +108,7 @@ def leg_country_increment(
     reset: str = DEFAULT_RESET,
     entity: str = ENTITY,
     order: Sequence[str] = LEG_ORDER,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Per leg, how many countries it adds to the entity's count.
 
@@ -109,7 +121,7 @@ def leg_country_increment(
         F.array_distinct(F.filter(F.array(o, d), lambda x: x.isNotNull() & (x != F.lit(reset))))
     )
     later = F.when(d.isNotNull() & (d != F.lit(reset)) & ~d.eqNullSafe(o), 1).otherwise(0)
-    return number_legs(legs, entity, order).select(
+    return number_legs(legs, entity, order, chunk_rows).select(
         entity,
         "leg_no",
         ORIGIN,
@@ -141,36 +153,13 @@ def itinerary(legs: DataFrame, entity: str = ENTITY, order: Sequence[str] = LEG_
     )
 
 
-def stops(legs: DataFrame, entity: str = ENTITY, order: Sequence[str] = LEG_ORDER) -> tuple[DataFrame, DataFrame]:
-    """The stops of every entity, and the list of entities.
-
-    Returns ``(stops, entities)``. ``stops`` has the entity, the order columns,
-    ``_tail`` (1 for the final destination stop, which sorts after every
-    origin) and ``stop``. ``entities`` has one row per entity in ``legs``.
-    """
-    key = F.struct(*[F.col(c) for c in order])
-    dest = F.col(DESTINATION)
-    entities = legs.groupBy(entity).agg(
-        F.max(key).alias("_last_key"),
-        F.max_by(dest, F.when(dest.isNotNull(), key)).alias("_last_dest"),
-    )
-    origins = legs.where(F.col(ORIGIN).isNotNull()).select(
-        entity, *order, F.lit(0).alias("_tail"), F.col(ORIGIN).alias("stop")
-    )
-    tails = entities.where(F.col("_last_dest").isNotNull()).select(
-        entity,
-        *[F.col(f"_last_key.{c}").alias(c) for c in order],
-        F.lit(1).alias("_tail"),
-        F.col("_last_dest").alias("stop"),
-    )
-    return origins.unionByName(tails), entities.select(entity)
-
-
 def longest_runs(
     legs: DataFrame,
     reset: str = DEFAULT_RESET,
     entity: str = ENTITY,
     order: Sequence[str] = LEG_ORDER,
+    chunk_rows: int = CHUNK_ROWS,
+    chunk_source: DataFrame | None = None,
 ) -> DataFrame:
     """Per entity, the longest run counted as distinct stops and as all stops.
 
@@ -178,37 +167,35 @@ def longest_runs(
     ``longest_run_with_duplicates`` (all stops), both bigint and 0 when the
     entity has no run. The two maxima may come from different runs.
 
-    Plan: a chunked scan numbers runs by the running count of reset stops;
-    runs are scored by a (entity, run) aggregate, whose distinct count is
-    first spread over (entity, run, stop); entities without any stop are
-    added as zeros before the final per-entity maximum.
+    Plan: one scan over the legs numbers runs by the running count of reset
+    origins and carries the last non-null destination; the entity's final leg
+    emits that destination as the tail stop (an ``explode``, no second pass).
+    Runs are scored by an (entity, run) aggregate whose distinct count is first
+    spread over (entity, run, stop), then the per-entity maximum is taken.
+    Null origins stay as null stops so every entity keeps a run (scoring 0).
     """
-    all_stops, entities = stops(legs, entity, order)
-    s = F.col("stop")
+    o = F.col(ORIGIN)
     numbered = scan(
-        all_stops,
+        legs,
         entity,
-        [*leg_order(order), F.col("_tail").asc()],
-        _chunk(order),
-        sums={"_run": (s == F.lit(reset)).cast("bigint")},
-    )
+        order,
+        _chunk(legs, entity, order, chunk_rows, chunk_source),
+        sums={"_run": F.coalesce((o == F.lit(reset)).cast("bigint"), F.lit(0).cast("bigint"))},
+        lasts={"_dest": DESTINATION},
+        last_row="_final",
+    )
+    tail = F.col("_dest")
+    stop_list = F.when(F.col("_final") & tail.isNotNull(), F.array(o, tail)).otherwise(F.array(o))
+    stops = numbered.select(entity, "_run", F.explode(stop_list).alias("stop"))
+    s = F.col("stop")
     member = F.when(s != F.lit(reset), s)
-    runs = numbered.groupBy(entity, "_run").agg(
+    runs = stops.groupBy(entity, "_run").agg(
         F.count_distinct(member).alias("longest_run"),
         F.count(member).alias("longest_run_with_duplicates"),
     )
-    zero = F.lit(0).cast("bigint")
-    everyone = entities.select(
-        entity, zero.alias("longest_run"), zero.alias("longest_run_with_duplicates")
-    )
-    return (
-        runs.drop("_run")
-        .unionByName(everyone)
-        .groupBy(entity)
-        .agg(
-            F.max("longest_run").alias("longest_run"),
-            F.max("longest_run_with_duplicates").alias("longest_run_with_duplicates"),
-        )
+    return runs.groupBy(entity).agg(
+        F.max("longest_run").alias("longest_run"),
+        F.max("longest_run_with_duplicates").alias("longest_run_with_duplicates"),
     )
 
 

@@ -101,7 +101,8 @@ def longest_runs_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest runs per passenger on validated, normalised, de-duplicated legs."""
     from legwork.operators.sequences import longest_runs
 
-    return longest_runs(cleaning.clean_legs(read_table(spark, tables_dir, "flight_legs")))
+    legs = read_table(spark, tables_dir, "flight_legs")
+    return longest_runs(cleaning.clean_legs(legs), chunk_source=legs)
 
 
 # --- Reference SQL (DuckDB dialect) ----------------------------------------
