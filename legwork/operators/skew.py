@@ -12,15 +12,18 @@ def key_shares(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFram
     """Rows and share of rows per distinct key in each named table.
 
     A null key value is a key of its own. One aggregate over the stacked
-    tables; the per-source total is a window over the (small) aggregated
-    result, partitioned by source.
+    tables gives the counts; the per-source totals are one number per source,
+    read back to the driver and applied as literals.
     """
     stacked = None
     for name, df in tables.items():
         part = df.select(F.lit(name).alias("source"), *keys)
         stacked = part if stacked is None else stacked.unionByName(part)
     counts = stacked.groupBy("source", *keys).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy("source"))
+    totals = {name: df.count() for name, df in tables.items()}
+    total = F.lit(None).cast("long")
+    for name, n in totals.items():
+        total = F.when(F.col("source") == F.lit(name), F.lit(n)).otherwise(total)
     return counts.select("source", *keys, "rows", (F.col("rows") / total).alias("share"))
 
 

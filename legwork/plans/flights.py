@@ -125,6 +125,20 @@ def passenger_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq.approx_entity_count(_legs(spark, tables_dir))
 
 
+def heavy_passengers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Passengers holding at least ``min_share`` of all legs, with leg count and share.
+
+    These are the entities whose windows would dominate one task; the sequence
+    scan splits entities of this kind into chunks.
+    """
+    from legwork.operators.skew import key_shares
+
+    shares = key_shares({"flight_legs": _legs(spark, tables_dir)}, ["passenger_id"])
+    return shares.where(F.col("share") >= min_share).select(
+        "passenger_id", F.col("rows").alias("legs"), "share"
+    )
+
+
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of rows of the leg feed."""
     return _legs(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
@@ -191,6 +205,13 @@ PASSENGER_COUNT_SQL = "SELECT count(DISTINCT passenger_id) AS passengers FROM fl
 
 ROW_COUNT_SQL = "SELECT count(*) AS rows FROM flight_legs"
 
+HEAVY_PASSENGERS_SQL = """
+SELECT passenger_id, legs, share FROM (
+  SELECT passenger_id, count(*) AS legs, count(*) / sum(count(*)) OVER () AS share
+  FROM flight_legs GROUP BY passenger_id)
+WHERE share >= 0.01
+"""
+
 RUNS_WITH_NAMES_SQL = f"""
 SELECT r.passenger_id, p.first_name, p.last_name, r.longest_run, r.longest_run_with_duplicates
 FROM ({LONGEST_RUNS_SQL}) r LEFT JOIN passengers p USING (passenger_id)
