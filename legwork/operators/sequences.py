@@ -218,9 +218,13 @@ def count_entities(legs: DataFrame, entity: str = ENTITY, name: str = "passenger
 
 
 def approx_distinct_countries(
-    legs: DataFrame, entity: str = ENTITY, rsd: float = 0.01
+    legs: DataFrame, entity: str = ENTITY, rsd: float = 0.02
 ) -> DataFrame:
-    """Per entity, a HyperLogLog++ estimate of distinct origins and destinations."""
+    """Per entity, a HyperLogLog++ estimate of distinct origins and destinations.
+
+    rsd 0.02 keeps 4,096 registers per entity; at the small counts of one
+    passenger the estimate uses linear counting and stays well within 5%.
+    """
     return (
         legs.select(entity, F.explode(F.array(ORIGIN, DESTINATION)).alias("_c"))
         .groupBy(entity)

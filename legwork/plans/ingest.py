@@ -43,7 +43,9 @@ def ingest_flight_legs(legs: DataFrame, root: str) -> IngestResult:
             ("distinct", lambda df: df.distinct()),
         ],
     )
-    clean = audit.result.withColumn(MONTH, F.date_format("departs_at", "yyyy-MM"))
+    # Rebalance by month so each month folder gets a few well-sized files
+    # rather than one file per task.
+    clean = audit.result.withColumn(MONTH, F.date_format("departs_at", "yyyy-MM")).hint("rebalance", MONTH)
     clean_path = publish(clean, f"{root}/clean", partition_by=[MONTH])
     quarantine_path = publish(cleaning.quarantined_legs(legs), f"{root}/quarantine")
     return IngestResult(clean_path, quarantine_path, audit.counts())

@@ -16,9 +16,12 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating one only in local mode."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError(
             "spark.checkpoint.dir is not set: point it at shared storage "
