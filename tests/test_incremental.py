@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from frames import check_against_sql
 from legwork.plans.flights import CONTINUITY_BREAKS_SQL, LONGEST_RUNS_SQL
@@ -77,7 +78,7 @@ def test_price_stream_counts_each_sale_once(spark, sf0001, scratch_dir):
     sales = read_table(spark, sf0001, "vehicle_sales").withColumn("_pos", F.monotonically_increasing_id())
     landing = os.path.join(scratch_dir, "landing")
     cp = os.path.join(scratch_dir, "cp")
-    schema = VEHICLE_SALES.add("_pos", "long")
+    schema = T.StructType([*VEHICLE_SALES.fields, T.StructField("_pos", T.LongType())])
     _land(sales, "_pos", landing, [1], 3)
     streams.prices_stream(vehicles, streams.read_parquet_stream(spark, landing, schema).drop("_pos"), scratch_dir, cp)
     _land(sales, "_pos", landing, [2, 3], 3)
