@@ -82,18 +82,24 @@ def rank_runs(runs: DataFrame) -> DataFrame:
     return ranked.select("position", "passenger_id", "longest_run", "longest_run_with_duplicates")
 
 
-def flight_report(spark: SparkSession, tables_dir: str, reset: str = seq.DEFAULT_RESET, top: int = 20) -> DataFrame:
+def flight_report(
+    spark: SparkSession, tables_dir: str, reset: str = seq.DEFAULT_RESET, top: int = 20, show: bool = True
+) -> DataFrame:
     """The flight program: score, rank, show top revisitors, count passengers.
 
-    Returns the ranking of all passengers; the top revisitors and the passenger
-    count are logged.
+    Returns the ranking of all passengers. The top ``top`` revisitors (at most
+    ``top`` rows reach the driver) and the passenger count are printed when
+    ``show`` is set, and logged either way.
     """
     runs = seq.longest_runs(_legs(spark, tables_dir), reset=reset)
     ranked = rank_runs(runs)
     revisitors = seq.top_revisitors(ranked.drop("position"), k=top)
-    for row in revisitors.collect():
-        log.info("revisitor %s", row.asDict())
-    log.info("passengers: %d", ranked.count())
+    passengers = ranked.count()
+    if show:
+        revisitors.show(top, truncate=False)
+        print(f"passengers: {passengers}")
+    log.info("top revisitors: %s", [r.asDict() for r in revisitors.collect()])
+    log.info("passengers: %d", passengers)
     return ranked
 
 
