@@ -150,7 +150,7 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _legs(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
-# --- Reference SQL (DuckDB dialect) ----------------------------------------
+# --- The same results in SQL (DuckDB dialect), checked by the tests ---------
 
 _WINDOW_ORDER = (
     "departs_at, flight_id, origin NULLS FIRST, destination NULLS FIRST, "

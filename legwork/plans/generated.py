@@ -94,6 +94,6 @@ def comparable_price_generated(spark: SparkSession, tables_dir: str) -> DataFram
     return comparable_prices(spark.read.parquet(v_path), spark.read.parquet(s_path), hot_keys=HOT_KEYS)
 
 
-# --- Reference SQL (DuckDB dialect) ----------------------------------------
+# --- The same results in SQL (DuckDB dialect), checked by the tests ---------
 
 ID_RANGE_SQL = "SELECT range AS value FROM range((SELECT count(*) FROM flight_legs))"

@@ -107,7 +107,7 @@ def longest_runs_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return longest_runs(cleaning.clean_legs(legs), chunk_source=legs)
 
 
-# --- Reference SQL (DuckDB dialect) ----------------------------------------
+# --- The same results in SQL (DuckDB dialect), checked by the tests ---------
 
 FLIGHT_LEGS_INGEST_SQL = """
 SELECT DISTINCT passenger_id, flight_id, lower(trim(origin)) AS origin, lower(trim(destination)) AS destination,

@@ -35,8 +35,10 @@ def legs_from_pairs(spark, pid: int, pairs: list[tuple[str | None, str | None]])
     return spark.createDataFrame(rows, FLIGHT_LEGS)
 
 
-# The eight passengers of the original program's test, with "X" as the reset
-# country: (stops in date order, longest_run, longest_run_with_duplicates).
+# Eight worked passengers with "X" as the reset country, covering consecutive
+# resets, resets at both ends, a self-loop, an open final run, a single leg,
+# equal runs and revisits: (stops in date order, longest_run,
+# longest_run_with_duplicates).
 EIGHT = {
     1: (["a", "b", "X", "X", "c"], 2, 2),
     2: (["X", "a", "X"], 1, 1),
