@@ -66,6 +66,18 @@ def test_split_is_disjoint_complete_and_repeatable(spark, odd):
     assert a.drop("split").exceptAll(rows).count() == 0 and rows.exceptAll(a.drop("split")).count() == 0
 
 
+def test_large_copy_groups_are_numbered_in_blocks(spark):
+    # Made-up rows: one row repeated 25 times and two single rows.
+    rows = [(1, 2.0, 3.0)] * 25 + [(2, 1.0, 1.0), (3, 5.0, 0.5)]
+    df = spark.createDataFrame(rows, "city_id long, population double, profit double")
+    blocked = rg.split(df, ["city_id"], 0.5, 7, block=4)
+    whole = rg.split(df, ["city_id"], 0.5, 7)
+    assert blocked.count() == 27
+    assert sorted(blocked.collect()) == sorted(whole.collect())
+    copies = rg._numbered_copies(df, 4).where("city_id = 1").select("_copy").collect()
+    assert sorted(r._copy for r in copies) == list(range(1, 26))
+
+
 def test_constant_feature_scales_to_zero(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, 5.0)], "id long, x double")
     assert {r.scaled[0] for r in rg.scale(df, ["x"]).collect()} == {0.0}
