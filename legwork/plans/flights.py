@@ -82,6 +82,11 @@ def rank_runs(runs: DataFrame) -> DataFrame:
     return ranked.select("position", "passenger_id", "longest_run", "longest_run_with_duplicates")
 
 
+def runs_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passenger's longest runs, ranked by runs with repeats (positions 1..n)."""
+    return rank_runs(seq.longest_runs(_legs(spark, tables_dir)))
+
+
 def flight_report(
     spark: SparkSession, tables_dir: str, reset: str = seq.DEFAULT_RESET, top: int = 20, show: bool = True
 ) -> DataFrame:
@@ -284,3 +289,5 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY passenger_id ORDER BY {_WIN
 """
 
 FLIGHT_REPORT_SQL = RANKED_RUNS_SQL
+
+RUNS_RANKED_SQL = RANKED_RUNS_SQL
