@@ -34,8 +34,13 @@ def leg_order(cols: Sequence[str] = LEG_ORDER) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+AUTO = "auto"
+
+
 def _chunk(legs: DataFrame, entity: str, order: Sequence[str], chunk_rows: int,
-           chunk_source: DataFrame | None) -> Column | None:
+           chunk_source: DataFrame | None, chunk: Column | str | None = AUTO) -> Column | None:
+    if not isinstance(chunk, str):
+        return chunk
     return chunk_for(chunk_source if chunk_source is not None else legs, entity, order[0], chunk_rows)
 
 
@@ -160,6 +165,7 @@ def longest_runs(
     order: Sequence[str] = LEG_ORDER,
     chunk_rows: int = CHUNK_ROWS,
     chunk_source: DataFrame | None = None,
+    chunk: Column | str | None = AUTO,
 ) -> DataFrame:
     """Per entity, the longest run counted as distinct stops and as all stops.
 
@@ -173,13 +179,17 @@ def longest_runs(
     Runs are scored by an (entity, run) aggregate whose distinct count is first
     spread over (entity, run, stop), then the per-entity maximum is taken.
     Null origins stay as null stops so every entity keeps a run (scoring 0).
+
+    ``chunk`` is found automatically (heavy entities of ``chunk_source`` or
+    ``legs``); pass a chunk column, or None for one window per entity, to
+    override it.
     """
     o = F.col(ORIGIN)
     numbered = scan(
         legs,
         entity,
         order,
-        _chunk(legs, entity, order, chunk_rows, chunk_source),
+        _chunk(legs, entity, order, chunk_rows, chunk_source, chunk),
         sums={"_run": F.coalesce((o == F.lit(reset)).cast("bigint"), F.lit(0).cast("bigint"))},
         lasts={"_dest": DESTINATION},
         last_row="_final",

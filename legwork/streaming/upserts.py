@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legwork.operators.pricing import comparable_sums
+from legwork.operators.sequence_scan import heavy_keys, hour_chunk
 from legwork.operators.sequences import DEFAULT_RESET, longest_runs
 from legwork.sources import store
 from legwork.streaming.keyed_table import KeyedTable
@@ -70,7 +71,12 @@ def runs_as_of(legs: DataFrame, days: Sequence[dt.date], reset: str = DEFAULT_RE
         .withColumn("_entity", F.struct("passenger_id", "as_of"))
         .drop("_received")
     )
-    runs = longest_runs(copies, reset, entity="_entity")
+    heavy = heavy_keys(legs, "passenger_id")
+    chunk = (
+        F.when(F.col("passenger_id").isin(heavy), hour_chunk("departs_at")).otherwise(F.lit(0).cast("bigint"))
+        if heavy else None
+    )
+    runs = longest_runs(copies, reset, entity="_entity", chunk=chunk)
     return runs.select(
         "_entity.passenger_id", "_entity.as_of", "longest_run", "longest_run_with_duplicates"
     )
