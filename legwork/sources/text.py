@@ -20,9 +20,14 @@ _OPTIONS = {
 }
 
 
-def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files whose header names the columns; every value is a string."""
-    return spark.read.options(**_OPTIONS, multiLine="true", inferSchema="false").csv(path)
+def read_csv_with_header(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV files whose header names the columns; every value is a string.
+
+    ``multi_line`` allows quoted line breaks inside values, at the cost of
+    reading each file in one task; pass False for text known to have none, so
+    large files are split across tasks.
+    """
+    return spark.read.options(**_OPTIONS, multiLine=str(multi_line).lower(), inferSchema="false").csv(path)
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:
