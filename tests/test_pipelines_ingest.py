@@ -79,3 +79,26 @@ def test_clean_sales_are_unique_and_normalised(spark, odd):
     assert clean.count() == clean.select("sale_id").distinct().count()
     assert clean.where((F.col("make") != F.upper(F.trim("make"))) | (F.col("sale_price") <= 0)).count() == 0
     assert rows_of_spark(clean.limit(1))
+
+
+def test_positions_are_gap_free_across_partitions(spark):
+    from legwork.operators.ranking import number_rows
+
+    # Made-up scores with many ties, spread over 13 partitions.
+    df = id_range(spark, 5000, 13).select(F.col("value").alias("k"), (F.col("value") % 7).alias("score"))
+    ranked = number_rows(df.repartition(13), [F.col("score").desc(), F.col("k").asc()])
+    rows = ranked.orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, 5001))
+    keys = [(-r.score, r.k) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_command_line_lists_and_runs_jobs(sf0001, scratch_dir, capsys):
+    from legwork.__main__ import jobs, main
+
+    assert {"longest_runs", "comparable_price_report", "regression_job"} <= set(jobs())
+    assert main(["list"]) == 0
+    assert "longest_runs" in capsys.readouterr().out
+    out = os.path.join(scratch_dir, "runs")
+    assert main(["run", "row_count", "--tables", sf0001, "--out", out]) == 0
+    assert os.path.isdir(out)
