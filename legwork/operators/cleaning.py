@@ -37,16 +37,20 @@ def flag_legs(legs: DataFrame) -> DataFrame:
     return legs.withColumns({"_origin": o, "_destination": d, "reason": reason})
 
 
-def clean_legs(legs: DataFrame) -> DataFrame:
-    """Valid legs with normalised countries, each distinct row once."""
-    flagged = flag_legs(legs)
+def valid_legs(legs: DataFrame) -> DataFrame:
+    """Valid legs with normalised countries, repeats kept; columns as in ``legs``."""
     cols = [
         F.col("_origin").alias("origin") if c == "origin"
         else F.col("_destination").alias("destination") if c == "destination"
         else F.col(c)
         for c in legs.columns
     ]
-    return flagged.where(F.col("reason").isNull()).select(*cols).distinct()
+    return flag_legs(legs).where(F.col("reason").isNull()).select(*cols)
+
+
+def clean_legs(legs: DataFrame) -> DataFrame:
+    """Valid legs with normalised countries, each distinct row once."""
+    return valid_legs(legs).distinct()
 
 
 def quarantined_legs(legs: DataFrame) -> DataFrame:
@@ -68,15 +72,20 @@ def flag_sales(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"_make": mk, "_model": md, "reason": reason})
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
-    """Valid sales with normalised make and model, each sale once."""
+def valid_sales(sales: DataFrame) -> DataFrame:
+    """Valid sales with normalised make and model, repeats kept; columns as in ``sales``."""
     cols = [
         F.col("_make").alias("make") if c == "make"
         else F.col("_model").alias("model") if c == "model"
         else F.col(c)
         for c in sales.columns
     ]
-    return flag_sales(sales).where(F.col("reason").isNull()).select(*cols).distinct()
+    return flag_sales(sales).where(F.col("reason").isNull()).select(*cols)
+
+
+def clean_sales(sales: DataFrame) -> DataFrame:
+    """Valid sales with normalised make and model, each sale once."""
+    return valid_sales(sales).distinct()
 
 
 def quarantined_sales(sales: DataFrame) -> DataFrame:

@@ -36,10 +36,7 @@ def ingest_flight_legs(legs: DataFrame, root: str) -> IngestResult:
         legs,
         [
             ("read", lambda df: df),
-            ("valid", lambda df: cleaning.flag_legs(df).where(F.col("reason").isNull()).select(
-                *[F.col("_origin").alias("origin") if c == "origin"
-                  else F.col("_destination").alias("destination") if c == "destination"
-                  else F.col(c) for c in legs.columns])),
+            ("valid", cleaning.valid_legs),
             ("distinct", lambda df: df.distinct()),
         ],
     )
@@ -57,10 +54,7 @@ def ingest_vehicle_sales(sales: DataFrame, root: str) -> IngestResult:
         sales,
         [
             ("read", lambda df: df),
-            ("valid", lambda df: cleaning.flag_sales(df).where(F.col("reason").isNull()).select(
-                *[F.col("_make").alias("make") if c == "make"
-                  else F.col("_model").alias("model") if c == "model"
-                  else F.col(c) for c in sales.columns])),
+            ("valid", cleaning.valid_sales),
             ("distinct", lambda df: df.distinct()),
         ],
     )
