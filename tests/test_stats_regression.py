@@ -15,7 +15,7 @@ from legwork.sources.tables import read_table
 @pytest.mark.parametrize(
     "name",
     ["column_summary", "column_summary_vectors", "column_cosine", "column_cosine_vectors",
-     "standard_scale", "elastic_net_fit", "predict_validation"],
+     "standard_scale", "elastic_net_fit", "predict_validation", "numeric_text_scan", "label_features"],
 )
 def test_matches_sql_on_odd_tables(spark, odd, name):
     check_against_sql(getattr(rp, name)(spark, odd), odd, getattr(rp, f"{name.upper()}_SQL"))
@@ -47,11 +47,18 @@ def test_parse_drops_every_header_and_trims(spark):
     assert lf.label == 399900.0 and lf.features == [2104.0, 3.0]
 
 
-def test_parse_fails_on_bad_token(spark):
-    # Made-up corrupted line.
-    lines = spark.createDataFrame([(1, "a,b"), (2, "1,x2")], "line_no long, line string")
-    with pytest.raises(Exception):
-        rg.parse_numeric_lines(lines).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parse_fails_on_bad_token(spark, ansi):
+    # Made-up corrupted lines: a letter inside a number, and an empty token.
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        for bad in ("1,x2", "1,,2"):
+            lines = spark.createDataFrame([(1, "a,b"), (2, "3,4"), (3, bad)], "line_no long, line string")
+            with pytest.raises(Exception, match="not a number"):
+                rg.parse_numeric_lines(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
 def test_split_is_disjoint_complete_and_repeatable(spark, odd):
