@@ -9,6 +9,7 @@ quoted line breaks are allowed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _OPTIONS = {
     "header": "true",
@@ -33,3 +34,17 @@ def read_csv_with_header(spark: SparkSession, path: str, multi_line: bool = True
 def write_csv_with_header(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header line into the new folder ``path``."""
     df.write.mode("errorifexists").options(**_OPTIONS, quoteAll="false").csv(path)
+
+
+def read_numeric_text(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
+    """Comma-separated numeric text files as one ``values`` array<double> per line.
+
+    Lines equal to ``header`` are dropped wherever they occur (exports are often
+    concatenated, repeating the header); every other line must hold only
+    numbers, or the job fails. Files are split across tasks as usual.
+    """
+    from legwork.operators.regression import numeric_values
+
+    lines = spark.read.text(path)
+    values = numeric_values(F.col("value"), header).alias("values")
+    return lines.select(values).where(F.col("values").isNotNull())

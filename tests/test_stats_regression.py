@@ -47,6 +47,19 @@ def test_parse_drops_every_header_and_trims(spark):
     assert lf.label == 399900.0 and lf.features == [2104.0, 3.0]
 
 
+def test_read_numeric_text_files(spark, scratch_dir):
+    import os
+
+    from legwork.sources.text import read_numeric_text
+
+    # Made-up export: two concatenated files repeating the header, padded tokens.
+    for i, body in enumerate(["size,price\n1, 2\n3,4.0\n", "size,price\n 5,6\n"]):
+        with open(os.path.join(scratch_dir, f"part{i}.csv"), "w") as f:
+            f.write(body)
+    got = sorted(tuple(r["values"]) for r in read_numeric_text(spark, scratch_dir, "size,price").collect())
+    assert got == [(1.0, 2.0), (3.0, 4.0), (5.0, 6.0)]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_parse_fails_on_bad_token(spark, ansi):
     # Made-up corrupted lines: a letter inside a number, and an empty token.
