@@ -68,3 +68,23 @@ def test_skewed_keys_and_sizes(spark):
     assert sizes == {Decimal(f"1.{i}") for i in range(9)}
     prices = G.sales(spark, N, seed=4).agg(F.min("sale_price"), F.max("sale_price"), F.avg("sale_price")).first()
     assert prices[0] >= 500 and prices[1] <= 5499 and abs(prices[2] / 2999.5 - 1) < 0.01
+
+
+def test_prices_on_generated_tables_match_sql(spark, scratch_dir):
+    import os
+
+    import duckdb
+
+    from frames import assert_same_rows, rows_of_spark
+    from legwork.operators.pricing import HOT_KEYS, comparable_prices
+    from legwork.plans.vehicles import COMPARABLE_PRICE_SQL
+
+    v_path, s_path = os.path.join(scratch_dir, "vehicles"), os.path.join(scratch_dir, "sales")
+    G.vehicles(spark, 2_000, 5, seed=3).write.parquet(v_path)
+    G.sales(spark, 20_000, 7, seed=4).withColumn("sale_id", F.monotonically_increasing_id()).write.parquet(s_path)
+    got = comparable_prices(spark.read.parquet(v_path), spark.read.parquet(s_path), hot_keys=HOT_KEYS, salts=9)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW vehicles AS SELECT * FROM read_parquet('{v_path}/*.parquet')")
+    con.execute(f"CREATE VIEW vehicle_sales AS SELECT * FROM read_parquet('{s_path}/*.parquet')")
+    want = [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in con.sql(COMPARABLE_PRICE_SQL).fetchall()]
+    assert_same_rows(rows_of_spark(got), want)
