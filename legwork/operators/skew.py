@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,6 @@ def hot_keys_sampled(
     fraction = min(1.0, sample_rows / max(n, 1))
     sample = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    # The aggregate has at most one row per sampled row, so one window partition is bounded.
-    share = F.col("_c") / F.sum("_c").over(Window.partitionBy())
+    sampled = counts.agg(F.sum("_c")).first()[0] or 0
+    share = F.col("_c") / F.lit(max(sampled, 1))
     return counts.select(*keys, share.alias("share_estimate")).where(F.col("share_estimate") >= threshold)
