@@ -86,3 +86,24 @@ def test_price_stream_counts_each_sale_once(spark, sf0001, scratch_dir):
         vehicles, streams.read_parquet_stream(spark, landing, schema).drop("_pos"), scratch_dir, cp
     )
     check_against_sql(upserts.prices_from_sums(table.current()), sf0001, COMPARABLE_PRICE_SQL)
+
+
+def test_keyed_table_replace_add_and_skip(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from legwork.streaming.keyed_table import KeyedTable
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, scratch_dir, schema, ["k"])
+    assert table.last_batch() is None and table.current().count() == 0
+    first = spark.createDataFrame([(1, 10), (2, 20)], schema)
+    assert table.add(first, ["v"], "0001")
+    assert table.add(spark.createDataFrame([(2, 5), (3, 7)], schema), ["v"], "0002")
+    assert not table.add(first, ["v"], "0001")
+    assert sorted(table.current().collect()) == [(1, 10), (2, 25), (3, 7)]
+    touched = spark.createDataFrame([(2, 0)], schema)
+    assert table.replace_keys(touched, spark.createDataFrame([(2, 99)], schema), "0003")
+    assert sorted(table.current().collect()) == [(1, 10), (2, 99), (3, 7)]
+    reopened = KeyedTable(spark, scratch_dir, schema, ["k"])
+    assert reopened.last_batch() == "0003" and reopened.is_applied("0002")
+    assert store.commits(spark, scratch_dir).count() == 3
