@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import contamination
+from legwork.llm import contamination, exact_copies, mixing
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
         contamination.is_contaminated("found").alias("contaminated"),
     )
+
+
+def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the row that stays for its text and how many rows share that text."""
+    return exact_copies.copy_groups(_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix of all sources takes."""
+    return mixing.schedule(_table(spark, tables_dir, "documents")).drop("copies")
