@@ -74,7 +74,7 @@ def schedule(
     queued = rows.withColumn("inside", F.sum("size").over(order)).join(starts, ["queue", "bucket"])
     end = [F.col("before") + F.col("inside") + k * F.col("source_size") for k in range(passes)]
     words_in = [F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - e + F.col("size"))) for e in end]
-    copies = F.array(*(F.struct((e / F.col("target")).alias("finish"), w.alias("words")) for e, w in zip(end, words_in, strict=True)))
+    copies = F.array(*(F.struct(F.try_divide(e, F.col("target")).alias("finish"), w.alias("words")) for e, w in zip(end, words_in, strict=True)))
     return queued.select(
         "doc_id", "size", "source_size", "target", sum(words_in[1:], words_in[0]).alias("taken"),
         F.filter(copies, lambda c: c["words"] > 0).alias("copies"),
