@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import contamination, exact_copies, mixing
+from legwork.llm import contamination, exact_copies, language, mixing, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A stable fold number of each document, from its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the words that lie in 13-word benchmark passages and the items found."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -34,3 +39,20 @@ def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many of its words a mix of all sources takes."""
     return mixing.schedule(_table(spark, tables_dir, "documents")).drop("copies")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the probability that a reader would call it good; fold 1 of 3 is held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    score = quality.quality_scorer(docs, _table(spark, tables_dir, "labels").filter(_fold(3) != 1))
+    return docs.select("doc_id", (_fold(3) == 1).alias("held_out"), score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its most likely language; fold 2 of 4 is held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    identify = language.language_identifier(docs.filter(_fold(4) != 2))
+    found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.fits")
