@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import contamination, exact_copies, language, mixing, quality
+from legwork.llm import contamination, exact_copies, language, mixing, quality, similar
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     identify = language.language_identifier(docs.filter(_fold(4) != 2))
     found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), identify(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.fits")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the smallest document that it is linked with by similar word shingles."""
+    return similar.similar_groups(_table(spark, tables_dir, "documents"))

@@ -8,6 +8,7 @@ A null text is a text without words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,7 +128,7 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def text_grams(found: Words, n: int, short: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """(text index, hash) of every run of n words inside one text.
+    """(text index, hash) of every run of n words inside one text, in order of the texts.
 
     With ``short``, a text of fewer than n words, but not none, gives one hash of all its words.
     """
@@ -138,4 +139,17 @@ def text_grams(found: Words, n: int, short: bool = True) -> tuple[np.ndarray, np
     if short and (small := np.flatnonzero((counts > 0) & (counts < n))).size:
         more = [grams(found.hashes[found.bounds[i] : found.bounds[i + 1]], int(counts[i]))[0] ^ np.uint64(counts[i]) for i in small]
         at, keys = np.concatenate([at, small]), np.concatenate([keys, np.array(more, np.uint64)])
+        order = np.argsort(at, kind="stable")
+        at, keys = at[order], keys[order]
     return at, keys
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts of about ``limit`` bytes of text, never inside a row."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ends = text_bytes(batch[column])[1][1:]
+        cuts = [0, *(np.flatnonzero(np.diff(ends // limit)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield batch.slice(a, b - a)
