@@ -141,7 +141,8 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", blo
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents, columns unchanged, without all but one of each group of equal texts."""
     key = F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"))
-    kept = copy_groups(docs, doc_id, text).filter("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct()
-    own = docs.withColumn("_text_key", key)
-    same = own[doc_id].cast("long").eqNullSafe(kept["_kept_id"]) & (own["_text_key"] == kept["_kept_key"])
-    return own.join(kept, same, "left_semi").dropDuplicates([doc_id, "_text_key"]).drop("_text_key")
+    kept = stored(copy_groups(docs, doc_id, text).filter("kept").select(F.xxhash64("doc_id", "text_key").alias("_key")), "kept-texts")
+    out = docs.withColumn("_key", F.xxhash64(F.col(doc_id).cast("long"), key)).join(kept.distinct(), "_key", "left_semi")
+    if not kept.groupBy("_key").count().filter("count > 1").isEmpty():
+        out = out.dropDuplicates(["_key"])
+    return out.drop("_key")

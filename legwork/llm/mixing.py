@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.llm.storage import shuffle_partitions, stored
+from legwork.llm.storage import one_row_per, shuffle_partitions, stored
 from legwork.llm.words import text_bytes, words
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -85,20 +85,23 @@ def schedule(
 def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
     found = words(texts)
     data, offsets = text_bytes(texts)
-    out = []
+    cut = [None] * len(texts)
     for i, n in enumerate(counts.to_pylist()):
-        end = found.ends[found.bounds[i] + n - 1] if n < found.bounds[i + 1] - found.bounds[i] else offsets[i + 1]
-        out.append(data[offsets[i] : end].tobytes().decode())
-    return pa.array(out, pa.string())
+        if texts[i].is_valid:
+            cut[i] = data[offsets[i] : found.ends[found.bounds[i] + n - 1]].tobytes().decode()
+    return pa.array(cut, pa.string())
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The documents of the mix in order of virtual finish time, each as often as it is taken.
 
-    Columns are unchanged; the text of a document cut by the budget ends with its last word taken.
+    Columns are unchanged; the text of a document that the budget cuts ends with its last
+    word taken. Of rows that repeat an id, one takes part.
     """
-    plan = schedule(docs.dropDuplicates([doc_id]), doc_id, text, source, **options)
-    taken = plan.select(F.col("doc_id").alias("_id"), F.explode("copies").alias("_copy"))
-    mixed = docs.dropDuplicates([doc_id]).join(taken, docs[doc_id].eqNullSafe(taken["_id"]))
-    cut = _first_words(F.col(text), F.col("_copy.words"))
-    return mixed.withColumn(text, cut).orderBy("_copy.finish", "_id").drop("_id", "_copy")
+    docs = one_row_per(docs, doc_id)
+    plan = schedule(docs, doc_id, text, source, **options)
+    taken = plan.select(F.xxhash64("doc_id").alias("_key"), F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
+    mixed = docs.withColumn("_key", F.xxhash64(doc_id)).join(taken, "_key").orderBy("_copy.finish", "_key")
+    part = F.col("_copy.words") < F.col("_size")
+    cut = _first_words(F.when(part, F.col(text).cast("string")), F.col("_copy.words"))
+    return mixed.withColumn(text, F.coalesce(cut, text)).select(*docs.columns)

@@ -21,3 +21,10 @@ def stored(df: DataFrame, name: str = "llm") -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which its user sizes for the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def one_row_per(df: DataFrame, *keys: str) -> DataFrame:
+    """Drop rows that repeat ``keys``, moving the other columns only if there are any."""
+    if df.groupBy(*keys).count().filter("count > 1").isEmpty():
+        return df
+    return df.dropDuplicates([*keys])
