@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import contamination, exact_copies, language, mixing, quality, similar
+from legwork.llm import contamination, exact_copies, language, mixing, quality, similar, urls
+
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +69,8 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the smallest document that it is linked with by similar word shingles."""
     return similar.similar_groups(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed: by the longest rule that fits, else by what the rules teach."""
+    return urls.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
