@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import contamination, exact_copies, language, mixing, quality, similar, urls
+from legwork.llm import contamination, exact_copies, language, likelihood, mixing, quality, similar, urls
 
 URL_RULES = (
     ("allow", "com/"),
@@ -74,3 +74,10 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page, whether its URL is allowed: by the longest rule that fits, else by what the rules teach."""
     return urls.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model of the other folds; fold 1 of 5 is held out."""
+    held = _fold(5) == 1
+    scores = likelihood.text_likelihoods(_table(spark, tables_dir, "documents"), ~held)
+    return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
