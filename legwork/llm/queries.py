@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import contamination, exact_copies, language, likelihood, mixing, quality, similar, urls
+from legwork.llm import contamination, exact_copies, language, likelihood, mixing, quality, repeats, similar, urls
 
 URL_RULES = (
     ("allow", "com/"),
@@ -81,3 +81,15 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = _fold(5) == 1
     scores = likelihood.text_likelihoods(_table(spark, tables_dir, "documents"), ~held)
     return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in 100-byte strings met earlier, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
