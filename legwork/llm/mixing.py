@@ -81,7 +81,6 @@ def schedule(
     )
 
 
-@F.arrow_udf("string")
 def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
     found = words(texts)
     data, offsets = text_bytes(texts)
@@ -103,5 +102,5 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     taken = plan.select(F.xxhash64("doc_id").alias("_key"), F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
     mixed = docs.withColumn("_key", F.xxhash64(doc_id)).join(taken, "_key").orderBy("_copy.finish", "_key")
     part = F.col("_copy.words") < F.col("_size")
-    cut = _first_words(F.when(part, F.col(text).cast("string")), F.col("_copy.words"))
+    cut = F.arrow_udf(_first_words, "string")(F.when(part, F.col(text).cast("string")), F.col("_copy.words"))
     return mixed.withColumn(text, F.coalesce(cut, text)).select(*docs.columns)

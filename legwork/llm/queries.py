@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import contamination, exact_copies, language, likelihood, mixing, quality, repeats, similar, urls
+from legwork.llm import contamination, exact_copies, language, likelihood, mixing, passages, quality, repeats, similar, urls
 
 URL_RULES = (
     ("allow", "com/"),
@@ -93,3 +93,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, small changes included."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
