@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.storage import stored
+from legwork.llm.storage import free_name, stored
 from legwork.llm.words import ALPHANUMERIC, grams, words
 
 WINDOW = 13
@@ -168,5 +168,5 @@ def is_contaminated(hits: str = "benchmark_hits") -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents, columns unchanged, that :func:`is_contaminated` does not name."""
-    into = "_benchmark_hits"
+    into = free_name(docs, "_benchmark_hits")
     return find_passages(docs, benchmark, text, into).filter(~is_contaminated(into)).drop(into)

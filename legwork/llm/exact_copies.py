@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.llm.storage import shuffle_partitions, stored
+from legwork.llm.storage import free_name, shuffle_partitions, stored
 
 BLOCK_BYTES = 8192
 _RANK_BITS = 40
@@ -141,8 +141,9 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", blo
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents, columns unchanged, without all but one of each group of equal texts."""
     key = F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"))
-    kept = stored(copy_groups(docs, doc_id, text).filter("kept").select(F.xxhash64("doc_id", "text_key").alias("_key")), "kept-texts")
-    out = docs.withColumn("_key", F.xxhash64(F.col(doc_id).cast("long"), key)).join(kept.distinct(), "_key", "left_semi")
-    if not kept.groupBy("_key").count().filter("count > 1").isEmpty():
-        out = out.dropDuplicates(["_key"])
-    return out.drop("_key")
+    own = free_name(docs, "_text")
+    kept = stored(copy_groups(docs, doc_id, text).filter("kept").select(F.xxhash64("doc_id", "text_key").alias(own)), "kept-texts")
+    out = docs.withColumn(own, F.xxhash64(F.col(doc_id).cast("long"), key)).join(kept.distinct(), own, "left_semi")
+    if not kept.groupBy(own).count().filter("count > 1").isEmpty():
+        out = out.dropDuplicates([own])
+    return out.drop(own)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.llm.storage import one_row_per, shuffle_partitions, stored
+from legwork.llm.storage import free_name, one_row_per, shuffle_partitions, stored
 from legwork.llm.words import text_bytes, words
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -99,8 +99,9 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     """
     docs = one_row_per(docs, doc_id)
     plan = schedule(docs, doc_id, text, source, **options)
-    taken = plan.select(F.xxhash64("doc_id").alias("_key"), F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
-    mixed = docs.withColumn("_key", F.xxhash64(doc_id)).join(taken, "_key").orderBy("_copy.finish", "_key")
-    part = F.col("_copy.words") < F.col("_size")
-    cut = F.arrow_udf(_first_words, "string")(F.when(part, F.col(text).cast("string")), F.col("_copy.words"))
+    key, take = free_name(docs, "_key"), free_name(docs, "_take")
+    taken = plan.select(F.xxhash64("doc_id").alias(key), "size", F.explode("copies").alias("copy")).select(key, F.struct("size", "copy.*").alias(take))
+    mixed = docs.withColumn(key, F.xxhash64(doc_id)).join(taken, key).orderBy(F.col(take)["finish"], key)
+    part = F.col(take)["words"] < F.col(take)["size"]
+    cut = F.arrow_udf(_first_words, "string")(F.when(part, F.col(text).cast("string")), F.col(take)["words"])
     return mixed.withColumn(text, F.coalesce(cut, text)).select(*docs.columns)

@@ -28,3 +28,11 @@ def one_row_per(df: DataFrame, *keys: str) -> DataFrame:
     if df.groupBy(*keys).count().filter("count > 1").isEmpty():
         return df
     return df.dropDuplicates([*keys])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
