@@ -2,22 +2,20 @@
 
 A window partitioned by the entity alone sends every row of an entity to one
 task, so an entity holding a third of the table would stall the job. This scan
-splits *heavy* entities into chunks:
-
-* :func:`heavy_keys` finds the entities with at least ``chunk_rows`` rows from a
-  Bernoulli sample (at most ``max_keys`` of them, so the list handed to the
-  plan has a fixed bound). If there is none, the scan is a plain window.
-* Otherwise heavy entities are split by a coarse, order-compatible chunk key
-  (the hour of the first order column) and every other entity is one chunk.
-  An aggregate, combined map-side, gives every chunk its row count, totals,
-  first and last values; the small chunk table is windowed per entity to get,
-  for every chunk, what all earlier chunks add up to and the first values of
-  the next chunk; rows are joined to their chunk's offsets on
-  ``(entity, chunk)`` and windowed within ``(entity, chunk)``, reusing the
-  join's partitioning.
-
-No task holds more than one chunk of rows, and the per-entity window over the
-chunk table holds one row per chunk, bounded by the time span.
+treats *heavy* entities, those with at least ``chunk_rows`` rows, apart:
+
+* The rows of all other entities go through one plain window.
+* Heavy entities are split by a coarse, order-compatible chunk key (the hour of
+  the first order column). An aggregate, combined map-side, gives every chunk
+  its row count, totals, first and last values; the small chunk table is
+  windowed per entity to get, for every chunk, what all earlier chunks add up to
+  and the first values of the next chunk; rows are joined to their chunk's
+  offsets and windowed within the chunk.
+
+Which entities are heavy is part of the query: an exact count whose result is
+broadcast (at most one row per ``chunk_rows`` input rows). Where it is empty,
+adaptive execution drops the chunked part before it reads anything. Null is an
+entity like any other.
 """
 
 from __future__ import annotations
@@ -26,13 +24,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _CHUNK = "_chunk"
 # Entities with at least this many rows are split into chunks.
 CHUNK_ROWS = 1_000_000
-# At most this many heavy entities are chunked (the largest ones).
-MAX_HEAVY_KEYS = 10_000
 
 
 def hour_chunk(column: str) -> Column:
@@ -46,50 +41,17 @@ def hour_chunk(column: str) -> Column:
     return F.coalesce(hours, F.lit(0).cast("bigint"))
 
 
-def heavy_keys(
-    df: DataFrame, entity: str, chunk_rows: int = CHUNK_ROWS, max_keys: int = MAX_HEAVY_KEYS, seed: int = 11
-) -> list | None:
-    """Entities with (an estimated) ``chunk_rows`` rows or more, largest first.
-
-    Returns None when the entity column is not atomic (every entity is then
-    treated as heavy). Counts come from a sample expected to hold about 200
-    rows of an entity at the threshold, so the aggregate stays small.
-    """
-    if not isinstance(df.schema[entity].dataType, T.AtomicType):
-        return None
-    n = df.count()
-    if n < chunk_rows:
-        return []
-    fraction = min(1.0, 200.0 / chunk_rows)
-    sample = df.select(entity) if fraction >= 1.0 else df.select(entity).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(entity).agg(F.count(F.lit(1)).alias("_c"))
-    rows = (
-        counts.where(F.col("_c") >= 0.5 * fraction * chunk_rows)
-        .orderBy(F.col("_c").desc())
-        .limit(max_keys)
-        .collect()
-    )
-    return [r[0] for r in rows]
-
-
-def chunk_for(df: DataFrame, entity: str, time_column: str, chunk_rows: int = CHUNK_ROWS) -> Column | None:
-    """The chunk key for :func:`scan`: hours for heavy entities, 0 for the rest.
-
-    None (no chunking) when no entity is heavy.
-    """
-    heavy = heavy_keys(df, entity, chunk_rows)
-    if heavy is None:
-        return hour_chunk(time_column)
-    if not heavy:
-        return None
-    return F.when(F.col(entity).isin(heavy), hour_chunk(time_column)).otherwise(F.lit(0).cast("bigint"))
+def heavy_entities(df: DataFrame, entity: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """One column ``_heavy``: the entities with at least ``chunk_rows`` rows."""
+    counts = df.groupBy(F.col(entity).alias("_heavy")).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= chunk_rows).select("_heavy")
 
 
 def scan(
     df: DataFrame,
     entity: str,
     order: Sequence[str],
-    chunk: Column | None,
+    chunk_rows: int = CHUNK_ROWS,
     sums: Mapping[str, Column] | None = None,
     leads: Mapping[str, str] | None = None,
     lasts: Mapping[str, str] | None = None,
@@ -97,9 +59,8 @@ def scan(
 ) -> DataFrame:
     """Add running values per entity in ``order``.
 
-    ``order`` names columns sorted ascending with nulls first; it must be a
-    total order up to interchangeable rows. ``chunk`` must never decrease along
-    it (see :func:`chunk_for`); None means one window per entity.
+    ``order`` names columns sorted ascending with nulls first, the first of them
+    a time; it must be a total order up to interchangeable rows.
 
     * ``sums``: name -> numeric expression; inclusive running sum.
     * ``leads``: name -> column; the value on the entity's next row (null on the
@@ -107,25 +68,35 @@ def scan(
     * ``lasts``: name -> column; the last non-null value up to this row.
     * ``last_row``: name of a boolean column marking the entity's last row.
     """
-    sums = dict(sums or {})
-    leads = dict(leads or {})
-    lasts = dict(lasts or {})
-    ordered = [F.col(c).asc_nulls_first() for c in order]
-    if chunk is None:
-        w = Window.partitionBy(entity).orderBy(*ordered)
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out: dict[str, Column] = {}
-        for name, expr in sums.items():
-            out[name] = F.sum(expr).over(upto)
-        for name, src in leads.items():
-            out[name] = F.lead(src).over(w)
-            out[f"{name}_exists"] = F.lead(F.lit(1)).over(w).isNotNull()
-        for name, src in lasts.items():
-            out[name] = F.last(src, ignorenulls=True).over(upto)
-        if last_row:
-            out[last_row] = F.lead(F.lit(1)).over(w).isNull()
-        return df.withColumns(out)
+    values = (dict(sums or {}), dict(leads or {}), dict(lasts or {}), last_row)
+    heavy = F.broadcast(heavy_entities(df, entity, chunk_rows))
+    same = F.col(entity).eqNullSafe(F.col("_heavy"))
+    light = _plain(df.join(heavy, same, "left_anti"), entity, order, *values)
+    return light.unionByName(_chunked(df.join(heavy, same, "left_semi"), entity, order, hour_chunk(order[0]), *values))
+
 
+def _plain(df: DataFrame, entity: str, order: Sequence[str], sums: Mapping[str, Column],
+           leads: Mapping[str, str], lasts: Mapping[str, str], last_row: str | None) -> DataFrame:
+    """The scan as one window per entity."""
+    w = Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out: dict[str, Column] = {}
+    for name, expr in sums.items():
+        out[name] = F.sum(expr).over(upto)
+    for name, src in leads.items():
+        out[name] = F.lead(src).over(w)
+        out[f"{name}_exists"] = F.lead(F.lit(1)).over(w).isNotNull()
+    for name, src in lasts.items():
+        out[name] = F.last(src, ignorenulls=True).over(upto)
+    if last_row:
+        out[last_row] = F.lead(F.lit(1)).over(w).isNull()
+    return df.withColumns(out)
+
+
+def _chunked(df: DataFrame, entity: str, order: Sequence[str], chunk: Column, sums: Mapping[str, Column],
+             leads: Mapping[str, str], lasts: Mapping[str, str], last_row: str | None) -> DataFrame:
+    """The scan by chunks; ``chunk`` must never decrease along ``order``."""
+    ordered = [F.col(c).asc_nulls_first() for c in order]
     base = df.withColumn(_CHUNK, chunk)
     for name, expr in sums.items():
         base = base.withColumn(f"_m_{name}", expr)
@@ -143,8 +114,8 @@ def scan(
     wc = Window.partitionBy(entity).orderBy(_CHUNK)
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.select(
-        entity,
-        _CHUNK,
+        F.col(entity).alias("_of"),
+        F.col(_CHUNK).alias("_in"),
         "_n",
         *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums],
         *[F.lead(f"_first_{name}").over(wc).alias(f"_next_{name}") for name in leads],
@@ -152,7 +123,7 @@ def scan(
         F.lead(_CHUNK).over(wc).isNotNull().alias("_has_next_chunk"),
     )
 
-    joined = base.join(offsets, [entity, _CHUNK])
+    joined = base.join(offsets, F.col(entity).eqNullSafe(F.col("_of")) & (F.col(_CHUNK) == F.col("_in")))
     w = Window.partitionBy(entity, _CHUNK).orderBy(*ordered)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_in_chunk = F.row_number().over(w) == F.col("_n")

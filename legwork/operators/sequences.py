@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.sequence_scan import CHUNK_ROWS, chunk_for, scan
+from legwork.operators.sequence_scan import CHUNK_ROWS, scan
 
 ENTITY = "passenger_id"
 LEG_ORDER = ("departs_at", "flight_id", "origin", "destination")
@@ -34,44 +34,44 @@ def leg_order(cols: Sequence[str] = LEG_ORDER) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-AUTO = "auto"
-
-
-def _chunk(legs: DataFrame, entity: str, order: Sequence[str], chunk_rows: int,
-           chunk_source: DataFrame | None, chunk: Column | str | None = AUTO) -> Column | None:
-    if not isinstance(chunk, str):
-        return chunk
-    return chunk_for(chunk_source if chunk_source is not None else legs, entity, order[0], chunk_rows)
-
-
 def number_legs(
     legs: DataFrame,
     entity: str = ENTITY,
     order: Sequence[str] = LEG_ORDER,
     chunk_rows: int = CHUNK_ROWS,
-    chunk_source: DataFrame | None = None,
 ) -> DataFrame:
     """All leg columns plus ``leg_no``: 1, 2, ... per entity in leg order."""
-    chunk = _chunk(legs, entity, order, chunk_rows, chunk_source)
-    return scan(legs, entity, order, chunk, sums={"leg_no": F.lit(1).cast("bigint")})
+    return scan(legs, entity, order, chunk_rows, sums={"leg_no": F.lit(1).cast("bigint")})
 
 
 def running_origins(
-    legs: DataFrame, entity: str = ENTITY, order: Sequence[str] = LEG_ORDER
+    legs: DataFrame,
+    entity: str = ENTITY,
+    order: Sequence[str] = LEG_ORDER,
+    chunk_rows: int = CHUNK_ROWS,
+    block: int = 1000,
 ) -> DataFrame:
     """Per leg, the entity's non-null origins so far, in leg order.
 
-    The output is quadratic in an entity's leg count by definition, so this is
-    one window per entity rather than a chunked scan: the prefix arrays of a
-    large entity have to be materialised somewhere whatever the plan.
+    The output is quadratic in an entity's leg count by definition. Legs are
+    numbered first and then handled in blocks of ``block`` leg numbers: a block's
+    lists are those of all earlier blocks, joined on once, and its own origins up
+    to each leg. So the lists of a large entity are built by many tasks.
     """
-    w = Window.partitionBy(entity).orderBy(*leg_order(order))
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return legs.select(
-        entity,
-        F.row_number().over(w).cast("bigint").alias("leg_no"),
-        ORIGIN,
-        F.collect_list(ORIGIN).over(upto).alias("origins_so_far"),
+    legs = number_legs(legs, entity, order, chunk_rows).select(
+        F.col(entity).alias("_entity"), "leg_no", ORIGIN, F.floor((F.col("leg_no") - 1) / block).alias("_block")
+    )
+    own = F.array_sort(F.collect_list(F.when(F.col(ORIGIN).isNotNull(), F.struct("leg_no", ORIGIN))))
+    blocks = legs.groupBy("_entity", "_block").agg(F.transform(own, lambda x: x[ORIGIN]).alias("_own"))
+    earlier = Window.partitionBy("_entity").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select(
+        F.col("_entity").alias("_of"), F.col("_block").alias("_in"), F.flatten(F.collect_list("_own").over(earlier)).alias("_before")
+    )
+    upto = Window.partitionBy("_entity", "_block").orderBy("leg_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = legs.withColumn("_inside", F.collect_list(ORIGIN).over(upto))
+    same = F.col("_entity").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_in"))
+    return inside.join(before, same).select(
+        F.col("_entity").alias(entity), "leg_no", ORIGIN, F.concat("_before", "_inside").alias("origins_so_far")
     )
 
 
@@ -91,14 +91,13 @@ def continuity_breaks(
     entity: str = ENTITY,
     order: Sequence[str] = LEG_ORDER,
     chunk_rows: int = CHUNK_ROWS,
-    chunk_source: DataFrame | None = None,
 ) -> DataFrame:
     """Legs whose non-null destination differs from the next leg's non-null origin."""
     s = scan(
         legs,
         entity,
         order,
-        _chunk(legs, entity, order, chunk_rows, chunk_source),
+        chunk_rows,
         sums={"leg_no": F.lit(1).cast("bigint")},
         leads={"next_origin": ORIGIN},
     )
@@ -164,8 +163,6 @@ def longest_runs(
     entity: str = ENTITY,
     order: Sequence[str] = LEG_ORDER,
     chunk_rows: int = CHUNK_ROWS,
-    chunk_source: DataFrame | None = None,
-    chunk: Column | str | None = AUTO,
 ) -> DataFrame:
     """Per entity, the longest run counted as distinct stops and as all stops.
 
@@ -179,17 +176,13 @@ def longest_runs(
     Runs are scored by an (entity, run) aggregate whose distinct count is first
     spread over (entity, run, stop), then the per-entity maximum is taken.
     Null origins stay as null stops so every entity keeps a run (scoring 0).
-
-    ``chunk`` is found automatically (heavy entities of ``chunk_source`` or
-    ``legs``); pass a chunk column, or None for one window per entity, to
-    override it.
     """
     o = F.col(ORIGIN)
     numbered = scan(
         legs,
         entity,
         order,
-        _chunk(legs, entity, order, chunk_rows, chunk_source, chunk),
+        chunk_rows,
         sums={"_run": F.coalesce((o == F.lit(reset)).cast("bigint"), F.lit(0).cast("bigint"))},
         lasts={"_dest": DESTINATION},
         last_row="_final",

@@ -98,7 +98,7 @@ def longest_runs_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     from legwork.operators.sequences import longest_runs
 
     legs = read_table(spark, tables_dir, "flight_legs")
-    return longest_runs(cleaning.clean_legs(legs), chunk_source=legs)
+    return longest_runs(cleaning.clean_legs(legs))
 
 
 # --- The same results in SQL (DuckDB dialect), checked by the tests ---------

@@ -32,6 +32,13 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = (), tag: str
     return version
 
 
+def note(tags: DataFrame, root: str) -> None:
+    """Append rows that have a ``tag`` but no data of their own to the commit log."""
+    tags.select(F.lit("").alias("path"), "tag", F.lit(time.time_ns()).alias("committed_ns")).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{root}/{_COMMITS}")
+
+
 def commits(spark: SparkSession, root: str) -> DataFrame:
     """The commit log of a table: path, tag and commit time of every version."""
     return spark.read.schema("path string, tag string, committed_ns long").parquet(f"{root}/{_COMMITS}")
@@ -59,3 +66,12 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if found is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(found[0])
+
+
+def latest_by_label(spark: SparkSession, root: str) -> dict[str, tuple[str, str]]:
+    """For tables whose tags are ``label|mark``: label -> (path, mark) of its newest version."""
+    if not has_commits(spark, root):
+        return {}
+    label = F.substring_index("tag", "|", 1)
+    newest = commits(spark, root).groupBy(label.alias("label")).agg(F.max_by(F.struct("path", "tag"), "committed_ns").alias("last"))
+    return {r.label: (r.last.path, r.last.tag.partition("|")[2]) for r in newest.collect()}

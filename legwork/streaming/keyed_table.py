@@ -1,10 +1,9 @@
 """A results table keyed by some columns, kept current batch by batch.
 
 Every applied batch writes a complete new version of the table and commits it
-with the batch's label (see :mod:`legwork.sources.store`). The newest commit's
-label is therefore the last applied batch: a restart resumes after it, and a
-batch whose label is not newer is skipped, so reapplying changes nothing.
-Labels must sort in application order (zero-padded numbers, ISO dates).
+with the batch's label (see :mod:`legwork.sources.store`). The labels in the
+commit log are the applied batches: a batch whose label is there is skipped, so
+reapplying changes nothing, and any other is applied, whatever its order.
 """
 
 from __future__ import annotations
@@ -30,8 +29,9 @@ class KeyedTable:
         return None if self._latest is None else self._latest[1]
 
     def is_applied(self, label: str) -> bool:
-        last = self.last_batch()
-        return last is not None and label <= last
+        if self._latest is None:
+            return False
+        return not store.commits(self.spark, self.root).where(F.col("tag") == label).isEmpty()
 
     def current(self) -> DataFrame:
         if self._latest is None:

@@ -1,33 +1,31 @@
-"""Batch upserts: merge each batch of new rows into a keyed results table.
-
-* :func:`upsert_runs` applies the leg feed day by day (by date received).
-  A late leg can land anywhere in a passenger's history, so the passengers
-  touched by a batch are recomputed from every leg received so far and their
-  rows replaced; other passengers' rows are kept. When catching up on many
-  days, consecutive days are computed in one job, each day still producing
-  its own per-day rows.
-* :func:`upsert_prices` applies sales month by month (by month sold, rows
-  without a date last). Comparable-price sums and counts are additive, so
-  each batch's per-registration sums are added to the table.
-
-Both resume after the last committed batch and skip batches already applied.
+"""Batch upserts: keep per-key results current as batches of new rows arrive.
+
+* :func:`upsert_runs` applies the leg feed by date received. A late leg can land
+  anywhere in a passenger's history, so the passengers that a day touches are
+  valued again on every leg received so far. Results are kept per passenger and
+  day, so the table can be read as it stood after any day.
+* :func:`upsert_prices` applies sales by month sold, rows without a date as one
+  more batch. Comparable-price sums and counts are additive, so each month keeps
+  its own sums and the table is their total.
+
+Both note for every batch which rows it held, as a row count and a sum of row
+hashes. A run applies the batches that are new or have changed since, in any
+order: a restart goes on where the last run stopped, a late row brings its batch
+back, and a batch that is the same is skipped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from functools import reduce
+import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legwork.operators.pricing import comparable_sums
-from legwork.operators.sequence_scan import heavy_keys, hour_chunk
 from legwork.operators.sequences import DEFAULT_RESET, longest_runs
 from legwork.sources import store
-from legwork.streaming.keyed_table import KeyedTable
 
 RUNS_SCHEMA = T.StructType(
     [
@@ -46,112 +44,88 @@ PRICE_SUMS_SCHEMA = T.StructType(
     ]
 )
 
-# Label of the sales batch holding rows without a sale date; sorts after every month.
+# Label of the sales batch holding rows without a sale date.
 UNDATED = "undated"
 
 
-def runs_table(spark, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/table", RUNS_SCHEMA, ["passenger_id"])
+def batch_marks(df: DataFrame, label: Column) -> dict[str, str]:
+    """For each batch, a mark that changes when rows are added to it, changed or removed."""
+    content = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    rows = df.groupBy(label.alias("_label")).agg(F.count(F.lit(1)).alias("n"), content.alias("h")).collect()
+    return {r["_label"]: f"{r.n}:{r.h}" for r in rows}
 
 
-def runs_as_of(legs: DataFrame, days: Sequence[dt.date], reset: str = DEFAULT_RESET) -> DataFrame:
-    """Per day in ``days`` and passenger receiving legs that day: the runs over
-    every leg received up to the end of that day.
+def runs_as_of(legs: DataFrame, wanted: DataFrame, reset: str = DEFAULT_RESET) -> DataFrame:
+    """Runs of each (passenger_id, as_of) in ``wanted`` over the legs received up to that day.
 
-    Columns: passenger_id, as_of (date), longest_run, longest_run_with_duplicates.
-    A passenger's history is copied once per day it is touched within ``days``;
-    the copies are scored together as entities (passenger_id, as_of).
+    A passenger's history is copied once per day asked for; the copies are scored
+    together as entities (passenger_id, as_of).
     """
-    received = F.to_date("received_at")
-    touched = legs.where(received.isin(list(days))).select("passenger_id", received.alias("as_of")).distinct()
-    history = legs.where(received <= F.lit(max(days))).withColumn("_received", received)
     copies = (
-        history.join(touched, "passenger_id")
-        .where(F.col("_received") <= F.col("as_of"))
+        legs.join(wanted, "passenger_id")
+        .where(F.to_date("received_at") <= F.col("as_of"))
         .withColumn("_entity", F.struct("passenger_id", "as_of"))
-        .drop("_received")
     )
-    heavy = heavy_keys(legs, "passenger_id")
-    chunk = (
-        F.when(F.col("passenger_id").isin(heavy), hour_chunk("departs_at")).otherwise(F.lit(0).cast("bigint"))
-        if heavy else None
-    )
-    runs = longest_runs(copies, reset, entity="_entity", chunk=chunk)
-    return runs.select(
+    return longest_runs(copies, reset, entity="_entity").select(
         "_entity.passenger_id", "_entity.as_of", "longest_run", "longest_run_with_duplicates"
     )
 
 
-def apply_runs_batches(
-    legs: DataFrame, root: str, days: Sequence[dt.date], reset: str = DEFAULT_RESET
-) -> bool:
-    """Merge consecutive days of legs (by date received) into the runs table at ``root``.
+def upsert_runs(legs: DataFrame, root: str, reset: str = DEFAULT_RESET, days_per_job: int = 92) -> DataFrame:
+    """Apply every new or changed day of ``legs`` in date order; return the current table.
 
-    The per-day results of the touched passengers are written as one commit,
-    partitioned by day (``<root>/daily``, readable with :func:`runs_after`);
-    the table then takes each touched passenger's newest row and records the
-    last day as the last applied batch.
-    """
-    table = runs_table(legs.sparkSession, root)
-    days = [d for d in days if not table.is_applied(d.isoformat())]
-    if not days:
-        return False
-    per_day = runs_as_of(legs, days, reset).repartition("as_of")
-    path = store.publish(per_day, f"{root}/daily", partition_by=["as_of"], tag=days[-1].isoformat())
-    daily = legs.sparkSession.read.parquet(path)
-    newest = daily.groupBy("passenger_id").agg(
-        F.max_by(F.struct("longest_run", "longest_run_with_duplicates"), "as_of").alias("_r")
-    ).select("passenger_id", "_r.*")
-    return table.replace_keys(newest, newest, days[-1].isoformat())
-
-
-def upsert_runs(
-    legs: DataFrame, root: str, reset: str = DEFAULT_RESET, days_per_job: int = 92
-) -> KeyedTable:
-    """Apply every pending day of ``legs`` in date order; return the table.
-
-    Days are the batches; ``days_per_job`` consecutive pending days are
-    computed in one Spark job when catching up (1 for a strictly daily run).
+    ``days_per_job`` days are valued in one Spark job when catching up; the table
+    can be read as of each of them (see :func:`runs_after`).
     """
-    table = runs_table(legs.sparkSession, root)
-    days = [r.d for r in legs.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
-    pending = [d for d in days if not table.is_applied(d.isoformat())]
-    for i in range(0, len(pending), max(1, days_per_job)):
-        apply_runs_batches(legs, root, pending[i:i + days_per_job], reset)
-    return runs_table(legs.sparkSession, root)
-
-
-def runs_after(spark, root: str, day: dt.date) -> DataFrame:
-    """The runs table as it stood after the batch of ``day`` was applied."""
-    commits = store.commits(spark, f"{root}/daily").collect()
-    daily = reduce(DataFrame.unionByName, [spark.read.parquet(r.path) for r in commits])
-    upto = daily.where(F.col("as_of") <= F.lit(day))
-    return upto.groupBy("passenger_id").agg(
-        F.max_by(F.struct("longest_run", "longest_run_with_duplicates"), "as_of").alias("_r")
-    ).select("passenger_id", "_r.*")
-
-
-def prices_table(spark, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, PRICE_SUMS_SCHEMA, ["registration"])
-
-
-def apply_prices_batch(vehicles: DataFrame, batch: DataFrame, table: KeyedTable, label: str, **options) -> bool:
-    """Add the comparable-price sums of one batch of sales into ``table``."""
-    return table.add(comparable_sums(vehicles, batch, **options), ["_sum", "_cnt", "_rows"], label)
-
-
-def upsert_prices(vehicles: DataFrame, sales: DataFrame, root: str, **options) -> KeyedTable:
-    """Apply every pending month of ``sales`` (undated sales last); return the table."""
-    table = prices_table(sales.sparkSession, root)
-    month = F.date_format("sold_on", "yyyy-MM")
-    months = [r.m for r in sales.select(month.alias("m")).distinct().collect()]
-    labels = sorted(m for m in months if m is not None) + ([UNDATED] if None in months else [])
-    for label in labels:
-        if table.is_applied(label):
-            continue
-        batch = sales.where(F.col("sold_on").isNull()) if label == UNDATED else sales.where(month == label)
-        apply_prices_batch(vehicles, batch, table, label, **options)
-    return table
+    spark = legs.sparkSession
+    day = F.to_date("received_at")
+    marks = batch_marks(legs, day.cast("string"))
+    known = {label: mark for label, (_, mark) in store.latest_by_label(spark, f"{root}/days").items()}
+    pending = sorted(d for d in marks if marks[d] != known.get(d))
+    received = legs.select("passenger_id", day.alias("as_of")).distinct()
+    for i in range(0, len(pending), days_per_job):
+        days = pending[i:i + days_per_job]
+        # A late leg also changes what its passenger had on days applied before.
+        last = max([*days, *known])
+        since = received.where(F.col("as_of").cast("string").isin(days)).groupBy("passenger_id").agg(F.min("as_of").alias("_since"))
+        wanted = received.join(since, "passenger_id").where((F.col("as_of") >= F.col("_since")) & (F.col("as_of") <= F.lit(last).cast("date")))
+        rows = runs_as_of(legs, wanted.drop("_since"), reset).withColumn("version", F.lit(time.time_ns()))
+        store.publish(rows, f"{root}/daily", tag=days[-1])
+        applied = spark.createDataFrame([(d, marks[d]) for d in days], "day string, mark string")
+        store.note(applied.select(F.concat_ws("|", "day", "mark").alias("tag")), f"{root}/days")
+        known |= {d: marks[d] for d in days}
+    return runs_after(spark, root)
+
+
+def runs_after(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """The runs table as it stood after the batch of ``day``, by default the last one."""
+    if not store.has_commits(spark, f"{root}/daily"):
+        return spark.createDataFrame([], RUNS_SCHEMA)
+    daily = spark.read.parquet(*[r.path for r in store.commits(spark, f"{root}/daily").select("path").collect()])
+    if day is not None:
+        daily = daily.where(F.col("as_of") <= F.lit(day))
+    newest = F.max_by(F.struct("longest_run", "longest_run_with_duplicates"), F.struct("as_of", "version"))
+    return daily.groupBy("passenger_id").agg(newest.alias("_r")).select("passenger_id", "_r.*")
+
+
+def upsert_prices(vehicles: DataFrame, sales: DataFrame, root: str, **options) -> DataFrame:
+    """Apply every new or changed month of ``sales``, undated sales last; return the summed table."""
+    spark = sales.sparkSession
+    month = F.coalesce(F.date_format("sold_on", "yyyy-MM"), F.lit(UNDATED))
+    marks, known = batch_marks(sales, month), store.latest_by_label(spark, root)
+    for label in sorted(marks):
+        if marks[label] != known.get(label, ("", ""))[1]:
+            store.publish(comparable_sums(vehicles, sales.where(month == label), **options), root, tag=f"{label}|{marks[label]}")
+    return price_sums(spark, root)
+
+
+def price_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Comparable-price sums per registration over all applied months."""
+    months = store.latest_by_label(spark, root)
+    if not months:
+        return spark.createDataFrame([], PRICE_SUMS_SCHEMA)
+    rows = spark.read.schema(PRICE_SUMS_SCHEMA).parquet(*[path for path, _ in months.values()])
+    return rows.groupBy("registration").agg(*[F.sum(c).alias(c) for c in ("_sum", "_cnt", "_rows")])
 
 
 def prices_from_sums(sums: DataFrame) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frames import check_against_sql
+from legwork.operators.sequences import longest_runs
 from legwork.plans.flights import CONTINUITY_BREAKS_SQL, LONGEST_RUNS_SQL
 from legwork.plans.vehicles import COMPARABLE_PRICE_SQL
 from legwork.sources import store
-from legwork.sources.tables import FLIGHT_LEGS, VEHICLE_SALES, read_table
+from legwork.sources.tables import FLIGHT_LEGS, VEHICLE_SALES, VEHICLES, read_table
 from legwork.streaming import streams, upserts
 
 
@@ -23,36 +26,57 @@ def _land(df, order: str, folder: str, slices: list[int], total: int) -> None:
         ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_price_upsert_resumes_and_ignores_reapplied_batches(spark, sf0001, scratch_dir):
-    vehicles = read_table(spark, sf0001, "vehicles")
-    sales = read_table(spark, sf0001, "vehicle_sales")
-    table = upserts.prices_table(spark, scratch_dir)
-    upserts.apply_prices_batch(vehicles, sales.where(F.date_format("sold_on", "yyyy-MM") == "2025-01"), table, "2025-01")
-    table = upserts.upsert_prices(vehicles, sales, scratch_dir)
-    undated = sales.where(F.col("sold_on").isNull()).count() > 0
-    last_month = sales.agg(F.max(F.date_format("sold_on", "yyyy-MM"))).first()[0]
-    assert table.last_batch() == (upserts.UNDATED if undated else last_month)
-    check_against_sql(upserts.prices_from_sums(table.current()), sf0001, COMPARABLE_PRICE_SQL)
-    before = store.commits(spark, table.root).count()
-    assert not upserts.apply_prices_batch(vehicles, sales, table, "2025-01")
-    upserts.upsert_prices(vehicles, sales, scratch_dir)
-    assert store.commits(spark, table.root).count() == before
+def test_price_upsert_applies_late_and_new_months(spark, scratch_dir):
+    # Made-up vehicle and sales.
+    vehicles = spark.createDataFrame([("r1", "A", "M", Decimal("1.5"))], VEHICLES)
 
+    def prices(rows):
+        sales = spark.createDataFrame([(i, "A", "M", Decimal("1.5"), p, d) for i, (p, d) in enumerate(rows)], VEHICLE_SALES)
+        table = upserts.prices_from_sums(upserts.upsert_prices(vehicles, sales, scratch_dir)).collect()
+        return table[0].average_price, store.commits(spark, scratch_dir).count()
 
-def test_runs_upsert_resumes_and_reads_as_of_a_day(spark, sf0001, scratch_dir):
-    legs = read_table(spark, sf0001, "flight_legs")
-    days = sorted(r.d for r in legs.select(F.to_date("received_at").alias("d")).distinct().collect())
-    upserts.apply_runs_batches(legs, scratch_dir, days[:40])
-    table = upserts.upsert_runs(legs, scratch_dir, days_per_job=200)
-    assert table.last_batch() == days[-1].isoformat()
-    check_against_sql(table.current(), sf0001, LONGEST_RUNS_SQL)
-    day = days[len(days) // 2]
-    prefix = LONGEST_RUNS_SQL.replace(
-        "FROM flight_legs",
-        f"FROM (SELECT * FROM flight_legs WHERE CAST(received_at AS DATE) <= DATE '{day.isoformat()}')",
-    )
-    check_against_sql(upserts.runs_after(spark, scratch_dir, day), sf0001, prefix)
-    assert not upserts.apply_runs_batches(legs, scratch_dir, days[:3])
+    rows = [(100.0, dt.date(2026, 12, 1)), (200.0, None)]
+    assert prices(rows) == (150.0, 2)
+    assert prices(rows) == (150.0, 2)
+    rows.append((900.0, dt.date(2027, 1, 5)))  # a new month after the undated batch
+    assert prices(rows) == (400.0, 3)
+    rows.append((0.0, dt.date(2026, 12, 9)))  # a late sale in a month applied before
+    assert prices(rows) == (300.0, 4)
+
+
+def test_price_upsert_equals_the_report(spark, sf0001, scratch_dir):
+    vehicles, sales = read_table(spark, sf0001, "vehicles"), read_table(spark, sf0001, "vehicle_sales")
+    upserts.upsert_prices(vehicles, sales.where("sold_on < '2025-06-01'"), scratch_dir)
+    table = upserts.upsert_prices(vehicles, sales, scratch_dir)
+    check_against_sql(upserts.prices_from_sums(table), sf0001, COMPARABLE_PRICE_SQL)
+
+
+def test_runs_upsert_after_every_day_and_late_legs(spark, scratch_dir):
+    # Made-up legs of two passengers; the last one is received late on a day applied before.
+    def leg(passenger, i, origin, destination, received):
+        t = dt.datetime(2025, 1, 1) + dt.timedelta(hours=i)
+        return (passenger, i, origin, destination, t.date(), t, dt.datetime(2025, 2, received, 12))
+
+    legs = [leg(1, 5, "fr", "de", 1), leg(1, 6, "de", "it", 2), leg(2, 1, "fr", "fr", 2), leg(1, 2, "uk", "fr", 4)]
+
+    def upsert(rows):
+        upserts.upsert_runs(spark.createDataFrame(rows, FLIGHT_LEGS), scratch_dir, days_per_job=2)
+
+    def check(rows):
+        for day in range(1, 6):
+            expected = [r for r in rows if r[-1].day <= day]
+            runs = longest_runs(spark.createDataFrame(expected, FLIGHT_LEGS))
+            assert sorted(upserts.runs_after(spark, scratch_dir, dt.date(2025, 2, day)).collect()) == sorted(runs.collect())
+
+    upsert(legs[:3])  # stopped before the last day
+    upsert(legs)
+    check(legs)
+    legs.append(leg(1, 4, "es", "fr", 1))
+    upsert(legs)
+    check(legs)
+    jobs = store.commits(spark, f"{scratch_dir}/daily").count()
+    upsert(legs)
+    assert store.commits(spark, f"{scratch_dir}/daily").count() == jobs
 
 
 def test_runs_and_breaks_streams_restart_without_loss(spark, sf0001, scratch_dir):

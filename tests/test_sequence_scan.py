@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 
 from frames import rows_of_spark
 from legwork.operators import sequences as seq
-from legwork.operators.sequence_scan import heavy_keys, hour_chunk, scan
+from legwork.operators.sequence_scan import heavy_entities, hour_chunk, scan
 from legwork.plans.flights import FULL_ORDER
 from legwork.sources.tables import FLIGHT_LEGS, read_table
 
 
-def test_heavy_keys_finds_only_large_entities(spark):
-    # Made-up rows: key 7 holds 500 rows, keys 0..99 hold 2 rows each.
-    rows = [(7,)] * 500 + [(k,) for k in range(100)] * 2
+def test_heavy_entities_are_counted_exactly(spark):
+    # Made-up rows: key 7 and the null key hold 500 rows each, keys 0..99 hold 2 rows each.
+    rows = [(7,), (None,)] * 500 + [(k,) for k in range(100)] * 2
     df = spark.createDataFrame(rows, "k long")
-    assert heavy_keys(df, "k", chunk_rows=100) == [7]
-    assert heavy_keys(df, "k", chunk_rows=10_000) == []
-    nested = df.select(F.struct("k").alias("e"))
-    assert heavy_keys(nested, "e", chunk_rows=100) is None
+    assert {r[0] for r in heavy_entities(df, "k", 500).collect()} == {7, None}
+    assert heavy_entities(df, "k", 503).count() == 0
 
 
 def test_hour_chunk_never_decreases_across_clock_changes(spark):
@@ -42,7 +40,8 @@ def test_hour_chunk_never_decreases_across_clock_changes(spark):
 
 def test_chunked_and_plain_paths_agree_on_odd_tables(spark, odd):
     legs = read_table(spark, odd, "flight_legs")
-    for fn in (seq.continuity_breaks, seq.leg_country_increment):
+    assert legs.groupBy("passenger_id").count().where("count >= 50").count() > 0
+    for fn in (seq.continuity_breaks, seq.leg_country_increment, seq.longest_runs, seq.running_origins):
         chunked = rows_of_spark(fn(legs, order=FULL_ORDER, chunk_rows=50))
         plain = rows_of_spark(fn(legs, order=FULL_ORDER, chunk_rows=10**9))
         assert sorted(chunked, key=repr) == sorted(plain, key=repr)
@@ -55,7 +54,20 @@ def test_running_last_value_crosses_chunks(spark):
     rows = [(1, i, "o", d, base.date(), base + dt.timedelta(minutes=50 * i), base) for i, d in enumerate(dests)]
     legs = spark.createDataFrame(rows, FLIGHT_LEGS)
     order = ["departs_at", "flight_id"]
-    out = scan(legs, "passenger_id", order, hour_chunk("departs_at"),
+    out = scan(legs, "passenger_id", order, 1,
                lasts={"last_dest": "destination"}, last_row="is_last").orderBy("flight_id").collect()
     assert [r.last_dest for r in out] == ["a", "a", "a", "a", "b", "b", "b"]
     assert [r.is_last for r in out] == [False] * 6 + [True]
+
+
+def test_legs_without_a_passenger_survive_on_both_paths(spark):
+    # Made-up legs, some without a passenger.
+    base = dt.datetime(2025, 5, 1, 6, 0)
+    rows = [(p, i, "a", "b", base.date(), base + dt.timedelta(minutes=50 * i), base) for i in range(6) for p in (1, None)]
+    legs = spark.createDataFrame(rows, FLIGHT_LEGS)
+    for chunk_rows in (1, 10**9):
+        numbered = seq.number_legs(legs, chunk_rows=chunk_rows).collect()
+        assert sorted(r.leg_no for r in numbered if r.passenger_id is None) == [1, 2, 3, 4, 5, 6]
+        assert seq.longest_runs(legs, chunk_rows=chunk_rows).count() == 2
+        origins = seq.running_origins(legs, chunk_rows=chunk_rows, block=4).collect()
+        assert sorted(len(r.origins_so_far) for r in origins) == sorted(2 * [1, 2, 3, 4, 5, 6])
