@@ -17,14 +17,19 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def normalise_country(c: Column) -> Column:
-    """Country text without surrounding spaces, in lower case."""
-    return F.lower(F.trim(c))
+    """Country text without surrounding white space, in lower case."""
+    return F.lower(trimmed(c))
 
 
 def normalise_name(c: Column) -> Column:
-    """Make or model text without surrounding spaces, in upper case."""
-    return F.upper(F.trim(c))
+    """Make or model text without surrounding white space, in upper case."""
+    return F.upper(trimmed(c))
 
 
 def flag_legs(legs: DataFrame) -> DataFrame:

@@ -157,6 +157,67 @@ def itinerary(legs: DataFrame, entity: str = ENTITY, order: Sequence[str] = LEG_
     )
 
 
+def run_stops(
+    legs: DataFrame,
+    reset: str = DEFAULT_RESET,
+    entity: str = ENTITY,
+    order: Sequence[str] = LEG_ORDER,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Every stop that belongs to a run: entity, ``run``, ``place``, ``stop`` and ``at``.
+
+    ``run`` tells an entity's runs apart and grows along them, ``place`` orders the
+    stops, and ``at`` is the time of the leg that a stop comes from.
+    """
+    o = F.col(ORIGIN)
+    numbered = scan(
+        legs,
+        entity,
+        order,
+        chunk_rows,
+        sums={
+            "_run": F.coalesce((o == F.lit(reset)).cast("bigint"), F.lit(0).cast("bigint")),
+            "_leg": F.lit(1).cast("bigint"),
+        },
+        lasts={"_dest": DESTINATION},
+        last_row="_final",
+    )
+    own, tail = (F.struct((2 * F.col("_leg") + i).alias("place"), c.alias("stop")) for i, c in ((0, o), (1, F.col("_dest"))))
+    stops = numbered.select(
+        entity, F.col("_run").alias("run"), F.col(order[0]).alias("at"),
+        F.inline(F.when(F.col("_final"), F.array(own, tail)).otherwise(F.array(own))),
+    )
+    return stops.where(F.col("stop") != F.lit(reset))
+
+
+def run_history(legs: DataFrame, reset: str = DEFAULT_RESET, entity: str = ENTITY, **options) -> DataFrame:
+    """One row per run: its number, first and last time, stops and countries in order."""
+    stop = F.struct("place", "stop", "at")
+    runs = (
+        run_stops(legs, reset, entity, **options)
+        .groupBy(entity, "run")
+        .agg(F.array_sort(F.collect_list(stop)).alias("_stops"), F.count_distinct("stop").alias("distinct_countries"))
+    )
+    return runs.select(
+        entity,
+        F.row_number().over(Window.partitionBy(entity).orderBy("run")).cast("bigint").alias("run_no"),
+        F.col("_stops")[0]["at"].alias("first_departs_at"),
+        F.element_at("_stops", -1)["at"].alias("last_departs_at"),
+        F.size("_stops").cast("bigint").alias("stops"),
+        "distinct_countries",
+        F.transform("_stops", lambda x: x["stop"]).alias("countries"),
+    )
+
+
+def shared_flights(legs: DataFrame, entity: str = ENTITY, flight: str = "flight_id") -> DataFrame:
+    """Pairs of entities that share flights: the smaller and the larger one, and how many."""
+    seats = legs.where(F.col(flight).isNotNull() & F.col(entity).isNotNull()).select(flight, F.col(entity).alias("a")).distinct()
+    pairs = seats.join(seats.withColumnRenamed("a", "b"), flight).where("a < b")
+    return pairs.groupBy(F.col("a").alias("passenger_a"), F.col("b").alias("passenger_b")).agg(
+        F.count(F.lit(1)).alias("flights_together")
+    )
+
+
 def longest_runs(
     legs: DataFrame,
     reset: str = DEFAULT_RESET,

@@ -146,13 +146,7 @@ def vector_cosine(df: DataFrame, column: str, size: int) -> DataFrame:
         .groupBy("i", "j")
         .agg(F.sum("dot").alias("dot"))
     )
-    diag = gram.where(F.col("i") == F.col("j"))
-    left = diag.select(F.col("i"), F.col("dot").alias("_ii"))
-    right = diag.select(F.col("j"), F.col("dot").alias("_jj"))
-    return (
-        gram.where(F.col("i") < F.col("j"))
-        .join(left, "i")
-        .join(right, "j")
-        .where((F.col("_ii") != 0) & (F.col("_jj") != 0))
-        .select("i", "j", (F.col("dot") / F.sqrt(F.col("_ii") * F.col("_jj"))).alias("similarity"))
-    )
+    # size * (size + 1) / 2 sums, whatever the number of rows.
+    dots = {(r.i, r.j): r.dot for r in gram.collect()}
+    rows = [(i, j, dot / (dots[i, i] * dots[j, j]) ** 0.5) for (i, j), dot in dots.items() if i < j and dots[i, i] and dots[j, j]]
+    return df.sparkSession.createDataFrame(sorted(rows), "i int, j int, similarity double")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from legwork.operators import sequences as seq
 from legwork.operators.ranking import number_rows
-from legwork.sources.tables import read_table
+from legwork.sources.tables import FLIGHT_LEGS, read_table
+from legwork.sources.text import read_typed_csv
 
 log = logging.getLogger(__name__)
 
@@ -87,17 +88,14 @@ def runs_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_runs(seq.longest_runs(_legs(spark, tables_dir)))
 
 
-def flight_report(
-    spark: SparkSession, tables_dir: str, reset: str = seq.DEFAULT_RESET, top: int = 20, show: bool = True
-) -> DataFrame:
-    """The flight program: score, rank, show top revisitors, count passengers.
+def report(legs: DataFrame, reset: str = seq.DEFAULT_RESET, top: int = 20, show: bool = True) -> DataFrame:
+    """Score and rank all passengers of ``legs``, show top revisitors, count passengers.
 
-    Returns the ranking of all passengers. The top ``top`` revisitors (at most
-    ``top`` rows reach the driver) and the passenger count are printed when
-    ``show`` is set, and logged either way.
+    Returns the ranking. The top ``top`` revisitors (at most ``top`` rows reach the
+    driver) and the passenger count are printed when ``show`` is set, and logged
+    either way.
     """
-    runs = seq.longest_runs(_legs(spark, tables_dir), reset=reset)
-    ranked = rank_runs(runs)
+    ranked = rank_runs(seq.longest_runs(legs, reset=reset))
     revisitors = seq.top_revisitors(ranked.drop("position"), k=top)
     passengers = ranked.count()
     if show:
@@ -108,6 +106,26 @@ def flight_report(
     return ranked
 
 
+def flight_report(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The flight program: score, rank, show top revisitors, count passengers."""
+    return report(_legs(spark, tables_dir), **options)
+
+
+def flight_report_from_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+    """The flight program on comma-separated text whose header names the leg columns."""
+    return report(read_typed_csv(spark, path, FLIGHT_LEGS), **options)
+
+
+def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch without 'uk' of each passenger, with its dates and countries."""
+    return seq.run_history(_legs(spark, tables_dir))
+
+
+def flights_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of passengers that shared a flight, with the number of flights shared."""
+    return seq.shared_flights(_legs(spark, tables_dir))
+
+
 def top_revisitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 passengers with most stops in a run among those who revisit a country."""
     return seq.top_revisitors(longest_runs(spark, tables_dir), k=20)
@@ -291,3 +309,31 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY passenger_id ORDER BY {_WIN
 FLIGHT_REPORT_SQL = RANKED_RUNS_SQL
 
 RUNS_RANKED_SQL = RANKED_RUNS_SQL
+
+RUN_HISTORY_SQL = """
+WITH legs AS (
+  SELECT *, row_number() OVER (PARTITION BY passenger_id
+    ORDER BY departs_at, flight_id, origin NULLS FIRST, destination NULLS FIRST) AS n
+  FROM flight_legs
+), stops AS (
+  SELECT passenger_id, 2 * n AS place, departs_at AS moment, origin AS stop FROM legs WHERE origin IS NOT NULL
+  UNION ALL
+  SELECT passenger_id, 2 * max(n) + 1, max(departs_at), arg_max(destination, n) FILTER (WHERE destination IS NOT NULL)
+  FROM legs GROUP BY passenger_id HAVING count(destination) > 0
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE stop = 'uk') OVER (PARTITION BY passenger_id ORDER BY place) AS run FROM stops
+), runs AS (
+  SELECT passenger_id, run, min(moment) AS first_departs_at, max(moment) AS last_departs_at, count(*) AS stops,
+         count(DISTINCT stop) AS distinct_countries, list(stop ORDER BY place) AS countries
+  FROM numbered WHERE stop <> 'uk' GROUP BY passenger_id, run
+)
+SELECT passenger_id, row_number() OVER (PARTITION BY passenger_id ORDER BY run) AS run_no,
+       first_departs_at, last_departs_at, stops, distinct_countries, countries
+FROM runs
+"""
+
+FLIGHTS_TOGETHER_SQL = """
+WITH s AS (SELECT DISTINCT flight_id, passenger_id AS p FROM flight_legs)
+SELECT a.p AS passenger_a, b.p AS passenger_b, count(*) AS flights_together
+FROM s a JOIN s b ON a.flight_id = b.flight_id AND a.p < b.p GROUP BY a.p, b.p
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _OPTIONS = {
     "header": "true",
@@ -20,6 +21,10 @@ _OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# What the reader takes an unquoted empty field for before it becomes null. Left at its
+# default, the empty string, it would turn quoted empty fields into nulls too.
+_NO_VALUE = "\u0000"
+
 
 def read_csv_with_header(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files whose header names the columns; every value is a string.
@@ -28,7 +33,17 @@ def read_csv_with_header(spark: SparkSession, path: str, multi_line: bool = True
     reading each file in one task; pass False for text known to have none, so
     large files are split across tasks.
     """
-    return spark.read.options(**_OPTIONS, multiLine=str(multi_line).lower(), inferSchema="false").csv(path)
+    return spark.read.options(**_OPTIONS, multiLine=str(multi_line).lower(), inferSchema="false", nullValue=_NO_VALUE).csv(path)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read CSV files with a header into the columns and types of ``schema``, by name.
+
+    A value that its type cannot hold fails the job. See :func:`read_csv_with_header`
+    for ``multi_line``.
+    """
+    text = read_csv_with_header(spark, path, multi_line)
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_csv_with_header(df: DataFrame, path: str) -> None:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from frames import check_against_sql, rows_of_spark
 from legwork.operators import pipelines as pl
+from legwork.operators.cleaning import normalise_country
 from legwork.plans import ingest as ig
+from legwork.plans import vehicles
 from legwork.sources import store
 from legwork.sources.ranges import id_range
-from legwork.sources.tables import read_table
-from legwork.sources.text import read_csv_with_header, write_csv_with_header
+from legwork.sources.tables import FLIGHT_LEGS, read_table
+from legwork.sources.text import read_csv_with_header, read_typed_csv, write_csv_with_header
 
 
 def test_audited_counts_in_one_action(spark):
@@ -102,3 +104,23 @@ def test_command_line_lists_and_runs_jobs(sf0001, scratch_dir, capsys):
     out = os.path.join(scratch_dir, "runs")
     assert main(["run", "row_count", "--tables", sf0001, "--out", out]) == 0
     assert os.path.isdir(out)
+
+
+def test_typed_csv_round_trip_keeps_empty_and_null_text(spark, odd, scratch_dir):
+    legs = read_table(spark, odd, "flight_legs")
+    legs = legs.union(legs.limit(3).withColumn("origin", F.lit("")).withColumn("destination", F.lit(' a "b",\n')))
+    write_csv_with_header(legs.select(*[F.col(c).cast("string") for c in reversed(legs.columns)]), f"{scratch_dir}/csv")
+    back = read_typed_csv(spark, f"{scratch_dir}/csv", FLIGHT_LEGS)
+    assert back.schema == FLIGHT_LEGS
+    assert legs.exceptAll(back).isEmpty() and back.exceptAll(legs).isEmpty()
+
+
+def test_all_white_space_is_trimmed(spark):
+    # Made-up countries with tabs, line breaks and a no-break space.
+    texts = spark.createDataFrame([("\t UK\n",), (" fr",), (" \t\r\n",), ("a b",)], "c string")
+    assert [r[0] for r in texts.select(normalise_country(F.col("c"))).collect()] == ["uk", "fr", "", "a b"]
+
+
+def test_cached_result_never_reads_the_inputs_again(spark, sf0001):
+    plan = vehicles.comparable_price_cached(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "vehicles.parquet" not in plan and "vehicle_sales.parquet" not in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,41 @@ def test_house_price_fit_beats_the_mean(spark, sf001):
     out = rp.house_price_regression(spark, sf001)
     r = out.agg(F.avg((F.col("label") - F.col("prediction")) ** 2), F.var_pop("label")).first()
     assert r[0] < 0.5 * r[1]
+
+
+@pytest.mark.parametrize("token", ["12d", "7f", "NaN", "Infinity", "", "0x1", "1 2"])
+def test_tokens_that_are_no_numbers_fail_the_job(spark, token):
+    lines = spark.createDataFrame([(1, "a,b"), (2, f"1,{token}")], "line_no long, line string")
+    with pytest.raises(Exception, match="not a number"):
+        rg.parse_numeric_lines(lines).collect()
+
+
+def test_numbers_in_all_spellings(spark):
+    lines = spark.createDataFrame([(1, "a"), (2, " 1.5,-2,+.5,3.,1e3,\t4E-1 ")], "line_no long, line string")
+    assert rg.parse_numeric_lines(lines).collect()[0]["values"] == [1.5, -2.0, 0.5, 3.0, 1000.0, 0.4]
+
+
+def test_regression_program_predicts_by_the_closed_form(spark, sf001):
+    everything = rp._cities(spark, sf001).toPandas().drop_duplicates("city_id").set_index("city_id")
+    found = rp.regression_job(spark, sf001).toPandas()
+    repeated = rp._cities(spark, sf001).groupBy("city_id").count().where("count > 1").count()
+    if not repeated:
+        train = everything.drop(found.city_id)
+        z = (train.population - train.population.mean()) / train.population.std()
+        r, sz, sy = np.corrcoef(z, train.profit)[0, 1], z.std(ddof=0), train.profit.std(ddof=0)
+        slope = np.sign(r) * max(abs(r) * sy - 0.24, 0) / (sz * (1 + 0.06 / sy))
+        expected = train.profit.mean() + slope * (found.population - train.population.mean()) / train.population.std()
+        assert np.allclose(found.prediction, expected, rtol=1e-3)
+
+
+def test_tuning_equals_fits_on_every_fold(spark, sf0001):
+    rows = rp._cities(spark, sf0001).toPandas()
+    for r in rp.elastic_net_tuning(spark, sf0001).collect():
+        errors = []
+        for fold in range(5):
+            t, v = rows[rows.city_id % 5 != fold], rows[rows.city_id % 5 == fold]
+            x, y = t.population, t.profit
+            c, sx, sy = np.corrcoef(x, y)[0, 1], x.std(ddof=0), y.std(ddof=0)
+            slope = np.sign(c) * max(abs(c) * sy - r.reg_param * r.elastic_net_param, 0) / (sx * (1 + r.reg_param * (1 - r.elastic_net_param) / sy))
+            errors.append((v.profit - y.mean() - slope * (v.population - x.mean())) ** 2)
+        assert r.rmse == pytest.approx(np.sqrt(np.concatenate(errors).mean()))
