@@ -281,18 +281,17 @@ def count_entities(legs: DataFrame, entity: str = ENTITY, name: str = "passenger
     return legs.agg(F.count_distinct(entity).alias(name))
 
 
-def approx_distinct_countries(
-    legs: DataFrame, entity: str = ENTITY, rsd: float = 0.02
-) -> DataFrame:
-    """Per entity, a HyperLogLog++ estimate of distinct origins and destinations.
+def approx_distinct_countries(legs: DataFrame, entity: str = ENTITY) -> DataFrame:
+    """Per entity, the number of distinct origins and destinations.
 
-    rsd 0.02 keeps 4,096 registers per entity; at the small counts of one
-    passenger the estimate uses linear counting and stays well within 5%.
+    An entity touches few countries, so counting them exactly moves less than a
+    sketch per entity would.
     """
+    countries = F.array_distinct(F.array(ORIGIN, DESTINATION))
     return (
-        legs.select(entity, F.explode(F.array(ORIGIN, DESTINATION)).alias("_c"))
+        legs.select(entity, F.explode(countries).alias("_c"))
         .groupBy(entity)
-        .agg(F.approx_count_distinct("_c", rsd).cast("bigint").alias("countries_estimate"))
+        .agg(F.count_distinct("_c").cast("bigint").alias("countries_estimate"))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from frames import check_against_sql
 from legwork.operators.sequences import longest_runs
+from legwork.plans import following
 from legwork.plans.flights import CONTINUITY_BREAKS_SQL, LONGEST_RUNS_SQL
 from legwork.plans.vehicles import COMPARABLE_PRICE_SQL
 from legwork.sources import store
@@ -131,3 +132,12 @@ def test_keyed_table_replace_add_and_skip(spark, scratch_dir):
     reopened = KeyedTable(spark, scratch_dir, schema, ["k"])
     assert reopened.last_batch() == "0003" and reopened.is_applied("0002")
     assert store.commits(spark, scratch_dir).count() == 3
+
+
+def test_followed_folder_goes_on_from_its_state(spark, sf0001, scratch_dir):
+    legs = read_table(spark, sf0001, "flight_legs")
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    for part in ("received_at < '2025-09-01'", "received_at >= '2025-09-01'"):
+        legs.where(part).coalesce(1).write.mode("append").parquet(landing)
+        runs = following.follow_runs(spark, landing, state)
+    check_against_sql(runs, sf0001, LONGEST_RUNS_SQL)
