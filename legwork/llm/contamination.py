@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.storage import free_name, stored
-from legwork.llm.words import ALPHANUMERIC, grams, words
+from legwork.llm.words import ALPHANUMERIC, grams, in_slices, words
 
 WINDOW = 13
 #: Benchmark text placed in one search, in bytes; a larger benchmark takes several passes.
@@ -148,14 +148,14 @@ def find_passages(
 
             @F.arrow_udf(RESULT)
             def search(texts: pa.Array) -> pa.Array:
-                return _search(*shared.value, texts, None)
+                return in_slices(lambda t: _search(*shared.value, t, None), texts)
 
             docs = docs.withColumn(into, search(F.col(text).cast("string")))
         else:
 
             @F.arrow_udf(RESULT)
             def search_on(texts: pa.Array, before: pa.Array) -> pa.Array:
-                return _search(*shared.value, texts, before)
+                return in_slices(lambda t, b: _search(*shared.value, t, b), texts, before)
 
             docs = stored(docs).withColumn(into, search_on(F.col(text).cast("string"), F.col(into)))
     return docs

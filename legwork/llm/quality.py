@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.storage import stored
-from legwork.llm.words import span_hashes, text_bytes
+from legwork.llm.words import in_slices, slices, span_hashes, text_bytes
 
 TRAIN_ROWS = 8000
 SLOTS = 1 << 15
@@ -151,7 +151,7 @@ def quality_scorer(
     index = index_vectors()
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((context_sums(b["text"], index) for b in batches), np.zeros((SLOTS, WIDTH)))
+        total = sum((context_sums(b["text"], index) for b in slices(batches, "text")), np.zeros((SLOTS, WIDTH)))
         yield pa.RecordBatch.from_pydict({"sums": [total.astype(np.float32).tobytes()]})
 
     vectors = np.zeros((SLOTS, WIDTH), np.float32)
@@ -160,7 +160,7 @@ def quality_scorer(
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-6
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([b["_id"].cast(pa.string()), b["_label"], pa.array(list(features(b["text"], vectors)), pa.list_(pa.float64()))], ["id", "label", "features"])
 
     rows = sorted(sample.mapInArrow(pooled, "id string, label double, features array<double>").collect())
@@ -171,7 +171,7 @@ def quality_scorer(
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         vectors, net = model.value
-        return pa.array(net.scores(features(texts, vectors)) if net else np.full(len(texts), 0.5))
+        return in_slices(lambda t: pa.array(net.scores(features(t, vectors)) if net else np.full(len(t), 0.5)), texts)
 
     def scorer(column: Column) -> Column:
         return score(column.cast("string"))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from legwork.llm.components import connected_components
 from legwork.llm.packed import pack, range_bounds, unpack
 from legwork.llm.storage import shuffle_partitions, stored
-from legwork.llm.words import mix, slices, text_grams, words
+from legwork.llm.words import in_slices, mix, slices, text_grams, words
 
 SHINGLE = 5
 #: Similarity as a fraction of whole numbers, so that the limit itself is exact.
@@ -73,13 +73,13 @@ def _set_sums(rows: np.ndarray, keys: np.ndarray, n: int) -> tuple[np.ndarray, n
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
+    def summed(texts: pa.Array) -> pa.Array:
+        own = _set_sums(*_distinct(texts, width), len(texts))
+        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in own], ["size", "one", "two"])
+
     @F.arrow_udf("size long, one long, two long")
     def sums(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
-            own = _set_sums(*_distinct(part["text"], width), part.num_rows)
-            parts.append(pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in own], ["size", "one", "two"]))
-        return pa.concat_arrays(parts)
+        return in_slices(summed, texts)
 
     return docs.select("id", sums("text").alias("set")).select("id", "set.*")
 

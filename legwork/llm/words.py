@@ -8,7 +8,7 @@ A null text is a text without words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -144,7 +144,7 @@ def text_grams(found: Words, n: int, short: bool = True) -> tuple[np.ndarray, np
     return at, keys
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into parts of about ``limit`` bytes of text, never inside a row."""
     for batch in batches:
         if not batch.num_rows:
@@ -153,3 +153,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8 << 20)
         cuts = [0, *(np.flatnonzero(np.diff(ends // limit)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(a, b - a)
+
+
+def in_slices(work: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """``work(*columns)``, the first column being texts, done in parts to save memory."""
+    batch = pa.RecordBatch.from_arrays([*columns], [str(i) for i in range(len(columns))])
+    return pa.concat_arrays([work(*part.columns) for part in slices([batch], "0")] or [work(*columns)])
