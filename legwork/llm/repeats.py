@@ -34,6 +34,8 @@ from legwork.llm.words import mix, slices, span_hashes, text_bytes
 
 WINDOW = 100
 PROBE = 28
+#: Bytes of text whose anchors are looked for at once.
+_SLICE = 2 << 20
 _CHUNK = 1 << 17
 _PLACE = np.uint64((1 << 18) - 1)
 
@@ -122,7 +124,7 @@ def _binary(first: str, names: list[str]) -> str:
 
 def _anchor_postings(docs: DataFrame, ranges: int, window: int) -> DataFrame:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE):
             data, offsets = text_bytes(batch["text"])
             at, first, last = anchors(data, offsets, window)
             if not len(at):
@@ -131,7 +133,8 @@ def _anchor_postings(docs: DataFrame, ranges: int, window: int) -> DataFrame:
             low, high = np.maximum(offsets[row], at - (window - PROBE)), np.minimum(offsets[row + 1], at + window)
             # Surroundings cut short by the text's ends differ from whole ones.
             views = span_hashes(data, low, high) ^ mix((at - low << 32 | high - at).astype(np.uint64))
-            keys, ids = span_hashes(data, at, at + PROBE), batch["id"].to_numpy()[row]
+            # Anchors have small hashes; mixed again, they spread over all key ranges.
+            keys, ids = mix(span_hashes(data, at, at + PROBE)), batch["id"].to_numpy()[row]
             yield from _post(keys, views, ids, at - offsets[row], first - offsets[row], last - offsets[row], ranges).to_batches()
 
     return docs.mapInArrow(post, _binary("part", _POSTED))
@@ -151,11 +154,11 @@ def _window_postings(texts: DataFrame, unsure: DataFrame, ranges: int, window: i
 
 def _places(ids: np.ndarray, offsets: np.ndarray, span_ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every window start of the spans as a place in the block's bytes, ascending, and its text."""
-    marks = np.zeros(int(offsets[-1]) + 1, np.int64)
+    marks = np.zeros(int(offsets[-1]) + 1, np.int32)
     row, span = _rows_of(ids, span_ids)
     np.add.at(marks, offsets[row] + first[span], 1)
     np.add.at(marks, offsets[row] + last[span] + 1, -1)
-    at = np.flatnonzero(np.cumsum(marks) > 0)
+    at = np.flatnonzero(np.cumsum(marks, dtype=np.int32) > 0)
     return at, np.searchsorted(offsets, at, "right") - 1
 
 
@@ -194,26 +197,27 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     document with a smaller id, or before in the same one.
     """
     parts = shuffle_partitions(docs.sparkSession)
+    blocks = 4 * parts
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     long_texts = texts.filter((F.octet_length("text") >= window) & F.col("id").isNotNull())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b["id"], b["text"], pa.array(_block(b["id"].fill_null(0).to_numpy(), parts))], ["id", "text", "block"])
+            yield pa.RecordBatch.from_arrays([b["id"], b["text"], pa.array(_block(b["id"].fill_null(0).to_numpy(), blocks))], ["id", "text", "block"])
 
-    found = stored(_resolve(_anchor_postings(long_texts, parts, window), parts), "repeated-anchors")
-    blocks = "id long, text string, block int"
-    windows = _window_postings(long_texts.mapInArrow(place, blocks), found.filter("not sure"), parts, window)
-    single = stored(_resolve(windows, parts).filter("sure"), "repeated-windows")
+    found = stored(_resolve(_anchor_postings(long_texts, parts, window), blocks), "repeated-anchors")
+    placed = "id long, text string, block int"
+    windows = _window_postings(long_texts.mapInArrow(place, placed), found.filter("not sure"), parts, window)
+    single = stored(_resolve(windows, blocks).filter("sure"), "repeated-windows")
 
     def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
         data, offsets = text_bytes(texts["text"])
         at, _ = _places(texts["id"].fill_null(-1).to_numpy(), offsets, *_read(spans, *_SPAN))
-        marks = np.zeros(len(data) + 1, np.int64)
+        marks = np.zeros(len(data) + 1, np.int8)
         marks[at] += 1
         marks[at + window] -= 1
         gone = np.zeros(len(data) + 2, bool)
-        gone[1:-1] = np.cumsum(marks[:-1]) > 0
+        gone[1:-1] = np.cumsum(marks[:-1], dtype=np.int32) > 0
         begins, stops = gone[1:-1] & ~gone[:-2], gone[1:-1] & ~gone[2:]
         inner = offsets[(offsets > 0) & (offsets < len(data))]
         begins[inner] |= gone[1:-1][inner]
@@ -228,6 +232,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     repeats = found.filter("sure").select("block", *_SPAN).union(single.select("block", *_SPAN))
     return (
-        texts.mapInArrow(place, blocks).groupBy("block").cogroup(repeats.groupBy("block"))
+        texts.mapInArrow(place, placed).groupBy("block").cogroup(repeats.groupBy("block"))
         .applyInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     )
