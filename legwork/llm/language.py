@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.llm.words import in_slices
+
 ORDER = 4
 TRAIN_BYTES = 1 << 20
 #: All languages together, so that many languages get smaller samples each.
@@ -203,8 +205,7 @@ def language_identifier(docs: DataFrame, text: str = "text", lang: str = "lang",
     texts = {name: sample.filter(pc.equal(sample["lang"], name))["text"].combine_chunks() for name in pc.unique(sample["lang"]).to_pylist()}
     model = docs.sparkSession.sparkContext.broadcast(fit_models(texts) if texts else None)
 
-    @F.arrow_udf("lang string, score double, fits boolean")
-    def identify(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array) -> pa.Array:
         if model.value is None:
             names, score, fits = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         else:
@@ -213,6 +214,10 @@ def language_identifier(docs: DataFrame, text: str = "text", lang: str = "lang",
             score, fits = np.where(filled, score, 0.0), fits & filled
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(fits)], ["lang", "score", "fits"])
 
+    @F.arrow_udf("lang string, score double, fits boolean")
+    def identify(texts: pa.Array) -> pa.Array:
+        return in_slices(judge, texts)
+
     def identifier(column: Column) -> Column:
         return identify(column.cast("string"))
 
