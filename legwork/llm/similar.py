@@ -170,8 +170,9 @@ def _candidates(shared: DataFrame, sizes: DataFrame) -> DataFrame:
         out: dict[str, list] = {name: [] for name in schema.names}
         if left.num_rows and right.num_rows:
             ids, keys, counts = (np.concatenate([unpack(x, name == "keys") for x in left[name].to_pylist()]) for name in ("ids", "keys", "counts"))
+            ids = ids.view(np.int64)
             order = np.lexsort((keys, counts, ids))
-            ids, keys, counts = ids[order].view(np.int64), keys[order], counts[order].astype(np.int64)
+            ids, keys, counts = ids[order], keys[order], counts[order].astype(np.int64)
             order = np.argsort(right["id"].to_numpy())
             known, size = right["id"].to_numpy()[order], right["size"].to_numpy()[order]
             low, high = np.searchsorted(ids, known), np.searchsorted(ids, known, "right")
