@@ -22,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise ValueError(
             "spark.checkpoint.dir is not set: point it at shared storage "
             "(HDFS, S3, ...) that every executor can reach"
