@@ -196,8 +196,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A byte goes if it lies in a string of ``window`` bytes that also starts earlier: in a
     document with a smaller id, or before in the same one.
     """
-    parts = shuffle_partitions(docs.sparkSession)
-    blocks = 4 * parts
+    parts = blocks = shuffle_partitions(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     long_texts = texts.filter((F.octet_length("text") >= window) & F.col("id").isNotNull())
 
