@@ -11,10 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.session import job_folder
 
 
-def stored(df: DataFrame, name: str = "llm") -> DataFrame:
-    """Write ``df`` as Parquet into a new folder under spark.checkpoint.dir and read it back."""
-    folder = job_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+_FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str = "llm", free: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under spark.checkpoint.dir and read it back.
+
+    With ``free``, Spark gives up the disk of this job's shuffles as soon as it is written.
+    """
+    folder, conf = job_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_FREE)
+    conf.set(_FREE, str(free or before == "true").lower())
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(_FREE, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
