@@ -6,9 +6,10 @@ runs of all languages lie in one sorted array of integer keys per length, with t
 log-probability that every language gives them, so one binary search serves all
 languages. A text goes to the language with the lowest cross-entropy per character.
 
-The models are fitted on a bounded sample: about TRAIN_BYTES of text of each
-language, chosen by a hash of the text. One document in five of it is kept back to
-calibrate the confidence and the cross-entropy above which a text is rejected.
+The models are fitted on a bounded sample: different texts of each language, in order
+of their hash, up to TRAIN_BYTES. Long texts are cut for it, so that every language has
+a few. One text in five of the sample is kept back to calibrate the confidence and the
+cross-entropy above which a text is rejected.
 
 Defined results: a null text, or one without letters, is UNKNOWN with score 0; so is
 every text if no document names a language. Ties go to the first language in order.
@@ -21,7 +22,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.llm.words import in_slices
@@ -30,6 +31,8 @@ ORDER = 4
 TRAIN_BYTES = 1 << 20
 #: All languages together, so that many languages get smaller samples each.
 TOTAL_BYTES = 24 << 20
+#: Different texts of a language that are learned from at least, if it has as many.
+FEW = 10
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 _CHUNK = 1 << 20
@@ -194,12 +197,22 @@ def language_identifier(docs: DataFrame, text: str = "text", lang: str = "lang",
     """Learn from documents that name their language; return a function from a text column
     to a struct of lang, score and fits (false: unlike anything learned, so better rejected)."""
     known = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")).filter("text is not null and lang is not null")
-    sizes = {r.lang: r.size for r in known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
-    each = min(train_bytes, TOTAL_BYTES // max(1, len(sizes)))
-    chance = F.lit(0)
-    for name, size in sizes.items():
-        chance = F.when(F.col("lang") == name, int(1_000_000 * min(1.0, each / max(1, size)))).otherwise(chance)
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < chance).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    each = min(train_bytes, TOTAL_BYTES // max(1, known.select("lang").distinct().count()))
+    # Texts are cut so that FEW of them always fit, at up to four bytes a character.
+    texts = known.select("lang", F.xxhash64("text").alias("hash"), F.left("text", F.lit(max(1, each // (4 * FEW)))).alias("text"))
+    # Each level, the number of leading zeros of the hash, has about half as many texts as the one before.
+    texts = texts.withColumn("level", 64 - F.length(F.bin("hash"))).withColumn("size", F.octet_length("text"))
+    levels = texts.groupBy("lang", "level", "hash").agg(F.max("size").alias("size")).groupBy("lang", "level").agg(F.sum("size").alias("size")).collect()
+    lowest, filled = {}, {}
+    for r in sorted(levels, key=lambda r: -r.level):
+        if filled.get(r.lang, 0) < each:
+            lowest[r.lang], filled[r.lang] = r.level, filled.get(r.lang, 0) + r.size
+    enough = F.lit(64)
+    for name, level in lowest.items():
+        enough = F.when(F.col("lang") == name, level).otherwise(enough)
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("level"), "hash").rowsBetween(Window.unboundedPreceding, -1))
+    sample = texts.filter(F.col("level") >= enough).dropDuplicates(["lang", "hash"]).withColumn("before", F.coalesce(before, F.lit(0)))
+    sample = sample.filter(F.col("before") < each).select("text", "lang").toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     order = np.random.default_rng(3).permutation(sample.num_rows)
     sample = sample.take(pa.array(order))
     texts = {name: sample.filter(pc.equal(sample["lang"], name))["text"].combine_chunks() for name in pc.unique(sample["lang"]).to_pylist()}

@@ -113,6 +113,18 @@ def test_language_on_held_out_rows(spark, no_documents):
     assert {r[0].lang for r in docs.select(nothing(F.col("text"))).collect()} == {language.UNKNOWN}
 
 
+def test_language_with_few_long_texts_is_learned(spark):
+    """Made-up languages; the second has six texts, each longer than the sample, the third copies of one text."""
+    import random
+
+    rng = random.Random(2)
+    make = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(6)) for _ in range(n))
+    rows = [(make("aeioukmnp", 40), "xa") for _ in range(100)] + [(make("bcdfghjlq", 4000), "xb") for _ in range(6)] + [(make("rstvwxyzä", 40), "xc")] * 300
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    identify = language.language_identifier(docs, train_bytes=20_000)
+    assert all(r.found.lang == r.lang for r in docs.select("lang", identify(F.col("text")).alias("found")).collect())
+
+
 def test_url_rules_and_models(spark):
     rules = (("allow", "com/"), ("block", "bad.com/x/"), ("allow", "ok.bad.com/x/"), ("block", "net/"))
     cases = {
