@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import contamination, exact_copies, language, likelihood, mixing, passages, quality, repeats, similar, urls
+from legwork.llm import contamination, exact_copies, language, likelihood, mixing, packing, passages, quality, repeats, similar, urls
 
 URL_RULES = (
     ("allow", "com/"),
@@ -98,3 +100,10 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, small changes included."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of a document with its place in a training sequence of at most 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
