@@ -21,6 +21,7 @@ import heapq
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ WINDOW = 4096
 #: The shortest tier; documents below it share its windows.
 SHORTEST = 256
 STEP_TOKENS = 1 << 16
-_MEMO = 400_000
+#: Different words remembered by a worker (some 30 bytes each), and tokenised at once.
+_REMEMBERED = 3_000_000
+_TOGETHER = 50_000
 
 Piece = tuple[int, int, int]  #: length, document, start
 
@@ -42,32 +45,40 @@ Piece = tuple[int, int, int]  #: length, document, start
 class WordTokens:
     """Token ids of whole texts for a tokenizer that never joins words across blanks.
 
-    Each different word is tokenised once and remembered.
+    Each different word is tokenised once and remembered, sorted by its hash.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys, self._at, self._size, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32), np.zeros(0, "<u4")
+
+    def _learn(self, keys: np.ndarray, spelt: list[str]) -> None:
+        """Remember the ids of new words; ``keys`` are their hashes in ascending order."""
+        found = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.uint32, len(found))
+        at, into = np.cumsum(size) - size + len(self._ids), np.searchsorted(self._keys, keys)
+        self._keys, self._at, self._size = (np.insert(old, into, new) for old, new in ((self._keys, keys), (self._at, at), (self._size, size)))
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), "<u4")])
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by ``end_id``, and the n + 1 places where texts begin and end."""
-        found = words(texts, lower=False)
+        found, data = words(texts, lower=False), text_bytes(texts)[0].tobytes()
         keys, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-        data, keys = text_bytes(texts)[0], keys.tolist()
-        if len(self._known) > _MEMO:
-            self._known = {}
-        known = self._known
-        new = [i for i, key in enumerate(keys) if key not in known]
-        spelt = [data[a:b].tobytes().decode() for a, b in zip(found.starts[first[new]], found.ends[first[new]], strict=True)]
-        for i, encoded in zip(new, self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False), strict=True):
-            known[keys[i]] = np.array(encoded.ids, "<u4").tobytes()
-        tokens = [known[key] for key in keys]
-        ids, sizes = np.frombuffer(b"".join(tokens), "<u4"), np.array([len(t) // 4 for t in tokens], np.int64)
-        at, size = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        if len(self._keys) > _REMEMBERED:
+            self._forget()
+        new = np.flatnonzero(~np.isin(keys, self._keys, assume_unique=True))
+        for part in (new[i : i + _TOGETHER] for i in range(0, len(new), _TOGETHER)):
+            spans = zip(found.starts[first[part]].tolist(), found.ends[first[part]].tolist(), strict=True)
+            self._learn(keys[part], [data[a:b].decode() for a, b in spans])
+        word = np.searchsorted(self._keys, keys)[which]
+        at, size = self._at[word].astype(np.int64), self._size[word].astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(size)])
-        flat = ids[np.repeat(at - ends[:-1], size) + np.arange(ends[-1])]
+        flat = self._ids[np.repeat(at - ends[:-1], size) + np.arange(ends[-1])]
         bounds = ends[found.bounds]
         return np.insert(flat, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))
 
