@@ -33,9 +33,9 @@ LETTERS = "[A-Za-zÀ-ÿ]+"
 RATIO = 2
 BLOCK = 1024
 _DIMENSIONS = 32
-_GROUP_ROWS = 100_000
-_CELLS = 1 << 21
-_COUNTED = 1 << 18
+_GROUP_ROWS = 50_000
+_CELLS = 1 << 20
+_COUNTED = 1 << 17
 _PIECE = 1 << 20
 _LOWER = bytes(range(256)).replace(bytes(range(65, 91)), bytes(range(97, 123)))
 
