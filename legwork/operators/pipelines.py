@@ -6,7 +6,7 @@
 * :func:`audited` chains named stages and counts the rows leaving each one
   with :class:`pyspark.sql.Observation`, so every count comes from the one
   action that produces the final result; a failing stage is re-raised with the
-  names of the stages built so far.
+  names of the stages reached, whether it fails as it is built or on a row.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def run_action(df: DataFrame) -> None:
 
 
 class StageError(RuntimeError):
-    """A pipeline stage failed; ``stages`` names the stages that had been built."""
+    """A pipeline stage failed; ``stages`` names those reached, the failing one last."""
 
     def __init__(self, stages: Sequence[str], cause: BaseException):
         super().__init__(f"pipeline failed after stages {list(stages)}: {cause}")
@@ -79,6 +79,20 @@ def audited(df: DataFrame, stages: Sequence[Stage]) -> Audit:
     return Audit(df, observations)
 
 
+def _reached(df: DataFrame, stages: Sequence[Stage]) -> list[str]:
+    """The stages up to the first whose rows can't be computed; all if the sink is to blame.
+
+    Stages run as one job, so after a failure they are run again one by one to find out.
+    """
+    for i, (_, fn) in enumerate(stages):
+        df = fn(df)
+        try:
+            run_action(df)
+        except Exception:
+            return [name for name, _ in stages[: i + 1]]
+    return [name for name, _ in stages]
+
+
 def run_audited(spark: SparkSession, df: DataFrame, stages: Sequence[Stage],
                 sink: Callable[[DataFrame], object] = run_action) -> DataFrame:
     """Run the pipeline once through ``sink`` and return its stage counts."""
@@ -86,7 +100,7 @@ def run_audited(spark: SparkSession, df: DataFrame, stages: Sequence[Stage],
     try:
         sink(audit.result)
     except Exception as exc:
-        raise StageError([name for name, _ in stages], exc) from exc
+        raise StageError(_reached(df, stages), exc) from exc
     return audit.to_frame(spark)
 
 

@@ -56,23 +56,26 @@ def running_origins(
     The output is quadratic in an entity's leg count by definition. Legs are
     numbered first and then handled in blocks of ``block`` leg numbers: a block's
     lists are those of all earlier blocks, joined on once, and its own origins up
-    to each leg. So the lists of a large entity are built by many tasks.
+    to each leg. Every block hands its origins to each later block, so what comes
+    before a block is put together apart from that of all others.
     """
     legs = number_legs(legs, entity, order, chunk_rows).select(
         F.col(entity).alias("_entity"), "leg_no", ORIGIN, F.floor((F.col("leg_no") - 1) / block).alias("_block")
     )
     own = F.array_sort(F.collect_list(F.when(F.col(ORIGIN).isNotNull(), F.struct("leg_no", ORIGIN))))
     blocks = legs.groupBy("_entity", "_block").agg(F.transform(own, lambda x: x[ORIGIN]).alias("_own"))
-    earlier = Window.partitionBy("_entity").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = blocks.select(
-        F.col("_entity").alias("_of"), F.col("_block").alias("_in"), F.flatten(F.collect_list("_own").over(earlier)).alias("_before")
+    last = blocks.groupBy(F.col("_entity").alias("_of")).agg(F.max("_block").alias("_last")).where("_last > 0")
+    handed = blocks.join(last, F.col("_entity").eqNullSafe(F.col("_of"))).where(F.col("_block") < F.col("_last"))
+    before = (
+        handed.select("_of", F.explode(F.sequence(F.col("_block") + 1, F.col("_last"))).alias("_in"), F.struct("_block", "_own").alias("_part"))
+        .groupBy("_of", "_in")
+        .agg(F.flatten(F.transform(F.array_sort(F.collect_list("_part")), lambda x: x["_own"])).alias("_before"))
     )
     upto = Window.partitionBy("_entity", "_block").orderBy("leg_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = legs.withColumn("_inside", F.collect_list(ORIGIN).over(upto))
     same = F.col("_entity").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_in"))
-    return inside.join(before, same).select(
-        F.col("_entity").alias(entity), "leg_no", ORIGIN, F.concat("_before", "_inside").alias("origins_so_far")
-    )
+    so_far = F.concat(F.coalesce("_before", F.array().cast("array<string>")), "_inside")
+    return inside.join(before, same, "left").select(F.col("_entity").alias(entity), "leg_no", ORIGIN, so_far.alias("origins_so_far"))
 
 
 def last_leg(legs: DataFrame, entity: str = ENTITY, order: Sequence[str] = LEG_ORDER) -> DataFrame:

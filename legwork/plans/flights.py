@@ -9,10 +9,12 @@ compares.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.operators import lateness
 from legwork.operators import sequences as seq
 from legwork.operators.ranking import number_rows
 from legwork.sources.tables import FLIGHT_LEGS, read_table
@@ -173,6 +175,11 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _legs(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def watermark_delay_impact(spark: SparkSession, tables_dir: str, delays: Sequence[int] = (1, 7, 14, 30, 60)) -> DataFrame:
+    """Per watermark delay in days: legs that would come too late, and passengers whose runs would change."""
+    return lateness.delay_impact(_legs(spark, tables_dir), delays)
+
+
 # --- The same results in SQL (DuckDB dialect), checked by the tests ---------
 
 _WINDOW_ORDER = (
@@ -337,3 +344,35 @@ WITH s AS (SELECT DISTINCT flight_id, passenger_id AS p FROM flight_legs)
 SELECT a.p AS passenger_a, b.p AS passenger_b, count(*) AS flights_together
 FROM s a JOIN s b ON a.flight_id = b.flight_id AND a.p < b.p GROUP BY a.p, b.p
 """
+
+
+def _judged_sql(delay: str) -> str:
+    """All legs with ``late``: departed before the watermark of their date of arrival."""
+    return f"""
+SELECT l.*, coalesce(l.departs_at < w.latest - {delay} * INTERVAL 1 DAY, false) AS late
+FROM flight_legs l LEFT JOIN (
+  SELECT received_on, max(latest) OVER (ORDER BY received_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM (SELECT CAST(received_at AS DATE) AS received_on, max(departs_at) AS latest FROM flight_legs GROUP BY ALL)
+) w ON CAST(l.received_at AS DATE) = w.received_on
+"""
+
+
+def runs_with_watermark_sql(delay_days: int = 60) -> str:
+    in_time = LONGEST_RUNS_SQL.replace("FROM flight_legs", f"FROM (SELECT * FROM ({_judged_sql(str(delay_days))}) WHERE NOT late)")
+    return f"""
+SELECT p.passenger_id, coalesce(longest_run, 0) AS longest_run, coalesce(longest_run_with_duplicates, 0) AS longest_run_with_duplicates, late_legs
+FROM (SELECT passenger_id, count(*) FILTER (late) AS late_legs FROM ({_judged_sql(str(delay_days))}) GROUP BY passenger_id) p
+LEFT JOIN ({in_time}) r USING (passenger_id)
+"""
+
+
+RUNS_WITH_WATERMARK_SQL = runs_with_watermark_sql()
+
+WATERMARK_DELAY_IMPACT_SQL = " UNION ALL ".join(
+    f"""
+SELECT CAST({delay} AS BIGINT) AS delay_days, CAST(coalesce(sum(late_legs), 0) AS BIGINT) AS late_legs, count(*) FILTER (late_legs > 0) AS passengers_late,
+  count(*) FILTER ((w.longest_run, w.longest_run_with_duplicates) <> (r.longest_run, r.longest_run_with_duplicates)) AS passengers_changed
+FROM ({runs_with_watermark_sql(delay)}) w JOIN ({LONGEST_RUNS_SQL}) r USING (passenger_id)
+"""
+    for delay in (1, 7, 14, 30, 60)
+)

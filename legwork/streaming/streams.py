@@ -7,10 +7,12 @@ covered; the results table records the last applied batch id (see
 replays at most the batch that was in flight, and that replay is skipped if
 its results were already committed: nothing is lost or counted twice.
 
-* :func:`runs_stream` and :func:`breaks_stream` keep every received leg in a
-  leg store (one committed version per batch) because a late leg can change a
-  passenger's whole sequence; touched passengers are recomputed from the store
-  and their rows replaced, which also retracts breaks a late leg disproves.
+* :func:`runs_stream` keeps a summary per passenger and day of departure, and
+  summarises again only the days that a batch touches (see
+  :class:`~legwork.streaming.run_state.RunState`).
+* :func:`breaks_stream` keeps every received leg in a leg store (one committed
+  version per batch); touched passengers are recomputed from the store and their
+  rows replaced, which also retracts breaks a late leg disproves.
 * :func:`prices_stream` adds each batch's comparable-price sums, which are
   additive, so sales need not be kept.
 """
@@ -25,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legwork.operators.pricing import comparable_sums
-from legwork.operators.sequences import DEFAULT_RESET, continuity_breaks, longest_runs
+from legwork.operators.sequences import DEFAULT_RESET, continuity_breaks
 from legwork.sources import store
 from legwork.streaming.keyed_table import KeyedTable
-from legwork.streaming.upserts import PRICE_SUMS_SCHEMA, RUNS_SCHEMA
+from legwork.streaming.run_state import RunState
+from legwork.streaming.upserts import PRICE_SUMS_SCHEMA
 
 BREAKS_SCHEMA = T.StructType(
     [
@@ -92,11 +95,14 @@ def _recomputing_apply(root: str, schema: T.StructType, keys: list[str],
     return apply
 
 
-def runs_stream(stream: DataFrame, root: str, checkpoint: str, reset: str = DEFAULT_RESET) -> KeyedTable:
-    """Keep longest runs per passenger current while legs stream in; returns the table."""
-    apply = _recomputing_apply(root, RUNS_SCHEMA, ["passenger_id"], lambda legs: longest_runs(legs, reset))
-    _run(stream, apply, checkpoint)
-    return KeyedTable(stream.sparkSession, f"{root}/table", RUNS_SCHEMA, ["passenger_id"])
+def runs_stream(stream: DataFrame, root: str, checkpoint: str, reset: str = DEFAULT_RESET, delay_days: int | None = None) -> RunState:
+    """Keep longest runs per passenger current while legs stream in; returns their state.
+
+    With ``delay_days``, legs that departed before the watermark are set apart as too late.
+    """
+    state = RunState(stream.sparkSession, root, reset, delay_days)
+    _run(stream, state.apply, checkpoint)
+    return state
 
 
 def breaks_stream(stream: DataFrame, root: str, checkpoint: str, order=None) -> KeyedTable:

@@ -1,9 +1,9 @@
 """Batch upserts: keep per-key results current as batches of new rows arrive.
 
 * :func:`upsert_runs` applies the leg feed by date received. A late leg can land
-  anywhere in a passenger's history, so the passengers that a day touches are
-  valued again on every leg received so far. Results are kept per passenger and
-  day, so the table can be read as it stood after any day.
+  anywhere in a passenger's history, but only the summary of the day on which it
+  departed is computed again. Summaries are kept with the date they stand for, so
+  the table can be read as it stood after any day.
 * :func:`upsert_prices` applies sales by month sold, rows without a date as one
   more batch. Comparable-price sums and counts are additive, so each month keeps
   its own sums and the table is their total.
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legwork.operators.pricing import comparable_sums
-from legwork.operators.sequences import DEFAULT_RESET, longest_runs
+from legwork.operators.run_summaries import merged, run_values, summarise
+from legwork.operators.sequences import DEFAULT_RESET
 from legwork.sources import store
 
 RUNS_SCHEMA = T.StructType(
@@ -55,20 +56,14 @@ def batch_marks(df: DataFrame, label: Column) -> dict[str, str]:
     return {r["_label"]: f"{r.n}:{r.h}" for r in rows}
 
 
-def runs_as_of(legs: DataFrame, wanted: DataFrame, reset: str = DEFAULT_RESET) -> DataFrame:
-    """Runs of each (passenger_id, as_of) in ``wanted`` over the legs received up to that day.
+def summaries_as_of(legs: DataFrame, wanted: DataFrame, reset: str = DEFAULT_RESET) -> DataFrame:
+    """Run summaries of each (passenger_id, day, as_of) in ``wanted``.
 
-    A passenger's history is copied once per day asked for; the copies are scored
-    together as entities (passenger_id, as_of).
+    They cover the legs that departed on ``day`` and were received up to ``as_of``. Legs are
+    copied once for each date of arrival that touches their day, which is seldom more than two.
     """
-    copies = (
-        legs.join(wanted, "passenger_id")
-        .where(F.to_date("received_at") <= F.col("as_of"))
-        .withColumn("_entity", F.struct("passenger_id", "as_of"))
-    )
-    return longest_runs(copies, reset, entity="_entity").select(
-        "_entity.passenger_id", "_entity.as_of", "longest_run", "longest_run_with_duplicates"
-    )
+    copies = legs.join(wanted, ["passenger_id", "day"]).where(F.to_date("received_at") <= F.col("as_of"))
+    return summarise(copies, ["passenger_id", "day", "as_of"], reset)
 
 
 def upsert_runs(legs: DataFrame, root: str, reset: str = DEFAULT_RESET, days_per_job: int = 92) -> DataFrame:
@@ -82,30 +77,33 @@ def upsert_runs(legs: DataFrame, root: str, reset: str = DEFAULT_RESET, days_per
     marks = batch_marks(legs, day.cast("string"))
     known = {label: mark for label, (_, mark) in store.latest_by_label(spark, f"{root}/days").items()}
     pending = sorted(d for d in marks if marks[d] != known.get(d))
-    received = legs.select("passenger_id", day.alias("as_of")).distinct()
+    legs = legs.withColumn("day", F.to_date("departs_at"))
+    key = ["passenger_id", "day"]
+    received = legs.select(*key, day.alias("as_of")).distinct()
     for i in range(0, len(pending), days_per_job):
         days = pending[i:i + days_per_job]
-        # A late leg also changes what its passenger had on days applied before.
+        # A batch that has changed also changes what later ones had found.
         last = max([*days, *known])
-        since = received.where(F.col("as_of").cast("string").isin(days)).groupBy("passenger_id").agg(F.min("as_of").alias("_since"))
-        wanted = received.join(since, "passenger_id").where((F.col("as_of") >= F.col("_since")) & (F.col("as_of") <= F.lit(last).cast("date")))
-        rows = runs_as_of(legs, wanted.drop("_since"), reset).withColumn("version", F.lit(time.time_ns()))
+        since = received.where(F.col("as_of").cast("string").isin(days)).groupBy(*key).agg(F.min("as_of").alias("_since"))
+        wanted = received.join(since, key).where((F.col("as_of") >= F.col("_since")) & (F.col("as_of") <= F.lit(last).cast("date")))
+        rows = summaries_as_of(legs, wanted.drop("_since"), reset).withColumn("version", F.lit(time.time_ns()))
         store.publish(rows, f"{root}/daily", tag=days[-1])
         applied = spark.createDataFrame([(d, marks[d]) for d in days], "day string, mark string")
         store.note(applied.select(F.concat_ws("|", "day", "mark").alias("tag")), f"{root}/days")
         known |= {d: marks[d] for d in days}
-    return runs_after(spark, root)
+    return runs_after(spark, root, reset=reset)
 
 
-def runs_after(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def runs_after(spark: SparkSession, root: str, day: dt.date | None = None, reset: str = DEFAULT_RESET) -> DataFrame:
     """The runs table as it stood after the batch of ``day``, by default the last one."""
     if not store.has_commits(spark, f"{root}/daily"):
         return spark.createDataFrame([], RUNS_SCHEMA)
     daily = spark.read.parquet(*[r.path for r in store.commits(spark, f"{root}/daily").select("path").collect()])
     if day is not None:
         daily = daily.where(F.col("as_of") <= F.lit(day))
-    newest = F.max_by(F.struct("longest_run", "longest_run_with_duplicates"), F.struct("as_of", "version"))
-    return daily.groupBy("passenger_id").agg(newest.alias("_r")).select("passenger_id", "_r.*")
+    newest = F.max_by("summary", F.struct("as_of", "version"))
+    days = daily.groupBy("passenger_id", "day").agg(newest.alias("summary"))
+    return merged(days, ["passenger_id"], "day").select("passenger_id", *run_values(F.col("summary"), reset))
 
 
 def upsert_prices(vehicles: DataFrame, sales: DataFrame, root: str, **options) -> DataFrame:

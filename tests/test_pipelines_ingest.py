@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,19 @@ def test_failing_stage_names_the_stages(spark):
     assert err.value.stages == ["project", "broken"]
 
 
+def test_failing_row_names_the_stages_reached(spark):
+    ids = id_range(spark, 10, 2, start=1, name="id")
+    stages = [
+        ("first", lambda df: df.select(F.when(F.col("id") == 7, F.raise_error(F.lit("row 7"))).otherwise(F.col("id")).alias("id"))),
+        ("second", lambda df: df.where("id > 2")),
+        ("third", lambda df: df.select(F.when(F.col("id") == 9, F.raise_error(F.lit("row 9"))).otherwise(F.col("id")).alias("id"))),
+    ]
+    for chosen, reached in ((stages, ["first"]), (stages[1:], ["second", "third"])):
+        with pytest.raises(pl.StageError) as err:
+            pl.run_audited(spark, ids, chosen)
+        assert err.value.stages == reached
+
+
 def test_shared_result_released_after_consumers(spark):
     base = id_range(spark, 100, 2)
     with pl.shared(base) as cached:
@@ -54,6 +68,27 @@ def test_csv_round_trip_keeps_text(spark, odd, scratch_dir):
     assert typed.exceptAll(passengers).count() == 0 and passengers.exceptAll(typed).count() == 0
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_large_csv_file_is_read_by_several_tasks(spark, scratch_dir, ending):
+    """Made-up text with line breaks, quotes and separators inside values, over many file blocks."""
+    rng = random.Random(4)
+    texts = ["", None, "plain", 'say "hi"', "two\nlines", '"\n"\n\n"', "a,b", " ", "\n" * 5, "é\nü", '"']
+    rows = [(str(i), rng.choice(texts), rng.choice(texts)) for i in range(4000)]
+    path = os.path.join(scratch_dir, "made_up.csv")
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.writelines(",".join(map(quoted, row)) + ending for row in [("id", "a b", "c`d"), *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        back = read_csv_with_header(spark, path)
+        assert back.columns == ["id", "a b", "c`d"]
+        assert sorted(map(tuple, back.collect()), key=lambda r: int(r[0])) == rows
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 @pytest.mark.parametrize(
     "name", ["flight_legs_ingest", "flight_legs_quarantine", "stage_audit", "vehicle_sales_ingest", "longest_runs_clean"]
 )
