@@ -95,13 +95,15 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     """The documents of the mix in order of virtual finish time, each as often as it is taken.
 
     Columns are unchanged; the text of a document that the budget cuts ends with its last
-    word taken. Of rows that repeat an id, one takes part.
+    word taken. Of rows that repeat an id, one takes part; without an id, rows are told
+    apart by source and text.
     """
-    docs = one_row_per(docs, doc_id)
-    plan = schedule(docs, doc_id, text, source, **options)
     key, take = free_name(docs, "_key"), free_name(docs, "_take")
-    taken = plan.select(F.xxhash64("doc_id").alias(key), "size", F.explode("copies").alias("copy")).select(key, F.struct("size", "copy.*").alias(take))
-    mixed = docs.withColumn(key, F.xxhash64(doc_id)).join(taken, key).orderBy(F.col(take)["finish"], key)
+    columns = docs.columns
+    docs = one_row_per(docs.withColumn(key, F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id)).otherwise(F.xxhash64(source, text, F.lit("text")))), key)
+    plan = schedule(docs, key, text, source, **options)
+    taken = plan.select(F.col("doc_id").alias(key), "size", F.explode("copies").alias("copy")).select(key, F.struct("size", "copy.*").alias(take))
+    mixed = docs.join(taken, key).orderBy(F.col(take)["finish"], key)
     part = F.col(take)["words"] < F.col(take)["size"]
     cut = F.arrow_udf(_first_words, "string")(F.when(part, F.col(text).cast("string")), F.col(take)["words"])
-    return mixed.withColumn(text, F.coalesce(cut, text)).select(*docs.columns)
+    return mixed.withColumn(text, F.coalesce(cut, text)).select(*columns)

@@ -34,6 +34,8 @@ WIDTH = 32
 _NONZERO = 4
 _HIDDEN = 32
 _CHUNK = 1 << 17
+#: Labelled rows draw one of so many lots, from a hash of their id.
+_LOTS = 1 << 48
 
 #: 0 blanks, 1 letters (A-Z, a-z and non-ASCII characters), 2 digits, 3 symbols.
 _CLASS = np.array([0 if b <= 0x20 else 2 if 0x30 <= b <= 0x39 else 1 if 0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A or b >= 0x80 else 3 for b in range(256)], np.uint8)
@@ -142,8 +144,8 @@ def quality_scorer(
     ``labels`` holds ``doc_id`` and ``label``. About ``train_rows`` of its rows are used.
     """
     known = labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("double").alias("_label")).filter("_label in (0, 1) and _id is not null")
-    share = min(1.0, train_rows / max(1, known.count()))
-    few = known.filter(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = min(_LOTS, -(-_LOTS * train_rows // max(1, known.count())))
+    few = known.filter(F.pmod(F.xxhash64("_id"), F.lit(_LOTS)) < drawn)
     sample = stored(
         docs.select(F.col(doc_id).alias("_id"), F.col(text).cast("string").alias("text")).join(F.broadcast(few), "_id").repartition(parts, "_id"),
         "quality-sample",

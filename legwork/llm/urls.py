@@ -3,9 +3,9 @@
 URLs that a rule allows or blocks teach two variable-order Markov models over
 characters, one of accepted and one of rejected URLs. A model predicts a character
 from up to ORDER - 1 characters before it; the estimate for each length is smoothed
-with that for the next shorter one. Only character runs that hold at least one in
-MIN_SHARE of all runs of their length are kept, which bounds the table whatever the
-number of URLs; a character whose full context was not kept is judged by the longest
+with that for the next shorter one. Only character runs that make up at least one in
+MIN_SHARE of the runs of either kind are kept, which bounds the table whatever the
+number of URLs and however rare a kind is; a character whose full context was not kept is judged by the longest
 one that was. A URL's score is the mean, per character, of how much likelier the model
 of accepted URLs finds it. The score at which URLs are accepted is calibrated on one
 in five of the ruled URLs, kept out of the models.
@@ -63,7 +63,8 @@ def _characters(urls: DataFrame) -> DataFrame:
 def character_models(examples: DataFrame) -> DataFrame:
     """(run, ratio): log of how much likelier accepted URLs continue this way than rejected ones.
 
-    ``examples`` has ``body`` and ``good``. At most ORDER * MIN_SHARE rows.
+    ``examples`` has ``body`` and ``good``. A run is kept if it makes up
+    one in MIN_SHARE of either kind, so there are at most 2 * ORDER * MIN_SHARE rows.
     """
     longest = _characters(examples).groupBy("run").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     lengths = F.sequence(F.lit(1), F.length("run"))
@@ -77,7 +78,7 @@ def character_models(examples: DataFrame) -> DataFrame:
     totals = runs.filter("size = 1").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"), F.count(F.lit(1)).alias("alphabet")).first()
     if not totals.all_good or not totals.all_bad:
         return runs.select("run", F.lit(0.0).alias("ratio")).limit(0)
-    kept = runs.filter((F.col("good") + F.col("bad")) * MIN_SHARE >= totals.all_good + totals.all_bad)
+    kept = runs.filter((F.col("good") * MIN_SHARE >= totals.all_good) | (F.col("bad") * MIN_SHARE >= totals.all_bad))
     start = 1.0 / (totals.alphabet + 1)
     model = None
     for size in range(1, ORDER + 1):

@@ -59,6 +59,14 @@ def test_mix_meets_targets(documents, no_documents):
     assert mixing.mix(no_documents).count() == 0
 
 
+def test_documents_without_an_id_are_mixed_by_their_text(spark, make_words):
+    """Every text is taken once at least when the mix takes all words twice."""
+    texts = [" ".join(make_words(30)) for _ in range(5)]
+    docs = spark.createDataFrame([(None, t, "a") for t in [*texts, texts[0]]] + [(1, texts[0], "a")], "doc_id long, text string, source string")
+    mixed = [r.text for r in mixing.mix(docs, share=2.0).collect()]
+    assert Counter(mixed) == {t: 2 + 2 * (t == texts[0]) for t in texts}
+
+
 def test_likelihoods_follow_training_counts(documents, no_documents):
     learn = F.col("doc_id") % 2 == 0
     rows = documents.collect()
@@ -125,6 +133,15 @@ def test_language_with_few_long_texts_is_learned(spark):
     assert all(r.found.lang == r.lang for r in docs.select("lang", identify(F.col("text")).alias("found")).collect())
 
 
+def test_rare_kind_of_url_is_learned(spark, monkeypatch):
+    """Made-up URLs: 600 allowed, 15 blocked, with runs too rare to count among all."""
+    monkeypatch.setattr(urls, "MIN_SHARE", 200)
+    rows = [*(f"http://site{i}.com/news/{i}" for i in range(600)), *(f"http://spin{i}.net/casino/{i}" for i in range(15)), "http://spin99.org/casino/99", "http://site99.org/news/99"]
+    pages = spark.createDataFrame([*enumerate(rows)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, (("allow", "com/"), ("block", "net/"))).collect()}
+    assert (found[615], found[616]) == ("block", "allow")
+
+
 def test_url_rules_and_models(spark):
     rules = (("allow", "com/"), ("block", "bad.com/x/"), ("allow", "ok.bad.com/x/"), ("block", "net/"))
     cases = {
