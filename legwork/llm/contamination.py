@@ -20,35 +20,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm.storage import free_name, stored
-from legwork.llm.words import ALPHANUMERIC, grams, in_slices, words
+from legwork.llm.words import ALPHANUMERIC, grams, in_slices, mix, words
 
 WINDOW = 13
 #: Benchmark text placed in one search, in bytes; a larger benchmark takes several passes.
-PART_BYTES = 32 << 20
-_SLOTS = 1 << 18
+#: The tables sent to the tasks take some five times as much.
+PART_BYTES = 16 << 20
 _SEGMENT = 1024
 
 RESULT = "n_words long, n_hit long, hits array<struct<start:long,end:long>>, items array<string>"
 
 
 class PatternSet:
-    """Patterns of one length with their shift table and suffix buckets."""
-
-    def __init__(self, patterns: np.ndarray, items: np.ndarray):
-        self.length = patterns.shape[1]
-        self.block = min(2, self.length)
-        blocks = np.stack([grams(p, self.block) for p in patterns])
-        last = blocks.shape[1] - 1
-        self.shift = np.full(_SLOTS, last + 1, np.int64)
+    """Patterns of one length with their shift table and their buckets.
+
+    Patterns are kept as places in the benchmark's words, which all sets share. A bucket holds
+    the patterns that agree in their last and first block of words.
+    """
+
+    def __init__(self, hashes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, length: int):
+        self.hashes, self.bounds, self.length, self.block = hashes, bounds, length, min(2, length)
+        blocks = grams(hashes, self.block)
+        last = length - self.block
+        # Few slots are taken by chance if there are several for each pattern.
+        slots = 1 << max(12, (4 * len(starts)).bit_length())
+        self.shift = np.full(slots, last + 1, np.uint8)
         for j in range(last + 1):
-            np.minimum.at(self.shift, (blocks[:, j] % np.uint64(_SLOTS)).astype(np.int64), last - j)
-        order = np.argsort(blocks[:, last], kind="stable")
-        self.suffixes, self.patterns, self.items = blocks[order, last], patterns[order], items[order]
+            self.shift[self._slots(blocks[starts + j])] = last - j
+        keys = self._keys(blocks, starts)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.starts = keys[order], starts[order].astype(np.int32)
+
+    def _slots(self, blocks: np.ndarray) -> np.ndarray:
+        return (blocks & np.uint64(len(self.shift) - 1)).astype(np.int64)
+
+    def _keys(self, blocks: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return blocks[at + self.length - self.block] ^ mix(blocks[at])
 
     def find(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(first word, item) of every occurrence inside one text."""
         blocks = grams(hashes, self.block)
-        slots = (blocks % np.uint64(_SLOTS)).astype(np.int64)
+        slots = self._slots(blocks)
         first, stop = bounds[:-1], bounds[1:] - self.length + 1
         pieces = np.maximum(0, -(-(stop - first) // _SEGMENT))
         at = np.repeat(first, pieces)
@@ -56,34 +68,35 @@ class PatternSet:
         end = np.minimum(at + _SEGMENT, np.repeat(stop, pieces))
         met = []
         while at.size:
-            jump = self.shift[slots[at + self.length - self.block]]
+            jump = self.shift[slots[at + self.length - self.block]].astype(np.int64)
             met.append(at[jump == 0])
             at = at + np.maximum(jump, 1)
             at, end = at[at < end], end[at < end]
         met = np.concatenate(met) if met else np.zeros(0, np.int64)
-        suffix = blocks[met + self.length - self.block]
-        low, high = np.searchsorted(self.suffixes, suffix, "left"), np.searchsorted(self.suffixes, suffix, "right")
+        keys = self._keys(blocks, met)
+        low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
         found, which = [], []
         for k in range(int((high - low).max(initial=0))):
             there = low + k < high
-            at, pattern = met[there], low[there] + k
+            at, pattern = met[there], self.starts[low[there] + k]
             for j in range(self.length):
-                same = hashes[at + j] == self.patterns[pattern, j]
+                same = hashes[at + j] == self.hashes[pattern + j]
                 at, pattern = at[same], pattern[same]
             found.append(at)
-            which.append(self.items[pattern])
+            which.append(np.searchsorted(self.bounds, pattern, "right") - 1)
         return (np.concatenate(found), np.concatenate(which)) if found else (met[:0], met[:0])
 
 
 def pattern_sets(texts: pa.Array, window: int = WINDOW) -> list[PatternSet]:
     """The patterns of benchmark texts, one set for each pattern length."""
     found = words(texts, ALPHANUMERIC)
-    by_length: dict[int, list[tuple[np.ndarray, int]]] = {}
-    for i, n in enumerate(found.counts.tolist()):
-        own = found.hashes[found.bounds[i] : found.bounds[i + 1]]
-        for j in range(max(1, n - window + 1) if n else 0):
-            by_length.setdefault(min(n, window), []).append((own[j : j + window], i))
-    return [PatternSet(np.stack([p for p, _ in v]), np.array([i for _, i in v])) for _, v in sorted(by_length.items())]
+    counts, sets = found.counts, []
+    for length in np.unique(np.minimum(counts[counts > 0], window)).tolist():
+        own = np.flatnonzero(counts >= window if length == window else counts == length)
+        sizes = counts[own] - length + 1
+        starts = np.repeat(found.bounds[own] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        sets.append(PatternSet(found.hashes, found.bounds, starts, length))
+    return sets
 
 
 def _search(sets: list[PatternSet], ids: list[str | None], texts: pa.Array, before: pa.Array | None) -> pa.Array:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from legwork.llm import contamination, language, likelihood, mixing, quality, urls
+from legwork.llm.words import ALPHANUMERIC, words
 from plain import blank_words, letter_words
 
 
@@ -38,6 +42,20 @@ def test_benchmark_passages_equal_plain_search(spark, documents, no_documents, m
     assert contamination.remove_contaminated(no_documents, benchmark).count() == 0
 
 
+def test_large_benchmark_has_small_tables():
+    """3 MB of made-up text in which two of three words are the same."""
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{x} of the" for x in rng.integers(0, 10**6, 170)) for _ in range(1200)]
+    size = sum(map(len, texts))
+    sets = contamination.pattern_sets(pa.array(texts))
+    assert size > 2_500_000 and len(pickle.dumps(sets)) < 8 * size
+    found = words(pa.array([texts[700][100:1500], "of the " * 50, texts[3]]), ALPHANUMERIC)
+    (patterns,) = sets
+    assert np.mean(patterns.shift == 0) < 0.3
+    at, item = patterns.find(found.hashes, found.bounds)
+    assert {700, 3} == set(item.tolist()) and len(at) >= sum(max(0, n - 14) for n in found.counts[[0, 2]].tolist())
+
+
 def test_mix_meets_targets(documents, no_documents):
     docs = documents.dropDuplicates(["doc_id"])
     plan = mixing.schedule(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
