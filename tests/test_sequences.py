@@ -35,19 +35,17 @@ def legs_from_pairs(spark, pid: int, pairs: list[tuple[str | None, str | None]])
     return spark.createDataFrame(rows, FLIGHT_LEGS)
 
 
-# Eight worked passengers with "X" as the reset country, covering consecutive
-# resets, resets at both ends, a self-loop, an open final run, a single leg,
-# equal runs and revisits: (stops in date order, longest_run,
-# longest_run_with_duplicates).
-EIGHT = {
-    1: (["a", "b", "X", "X", "c"], 2, 2),
-    2: (["X", "a", "X"], 1, 1),
-    3: (["X", "a", "b", "X"], 2, 2),
-    4: (["X", "a", "a", "X"], 1, 2),
-    5: (["a", "X", "b", "c"], 2, 2),
-    6: (["a", "a"], 1, 2),
-    7: (["cn", "X", "de", "X"], 1, 1),
-    8: (["dk", "tj", "jo", "X", "ar", "ch", "ca", "ir", "ca", "ch", "ar", "X"], 4, 7),
+# Made-up passengers with "X" as the reset country: (stops in date order,
+# longest_run, longest_run_with_duplicates).
+WORKED = {
+    11: (["pt", "es", "fr", "X", "X", "X", "it"], 3, 3),  # resets in a row
+    12: (["X", "no", "se", "no", "fi", "X", "dk"], 3, 4),  # a country seen again
+    13: (["X", "X"], 0, 0),  # nothing but resets
+    14: (["gr", "gr", "gr", "X", "tr", "cy"], 2, 3),  # the longest run differs by measure
+    15: (["br", "X", "cl", "pe", "ec", "co"], 4, 4),  # the last run is open
+    16: (["nz", "au", "nz", "au", "nz", "au"], 2, 6),  # no reset at all
+    17: (["ke", "tz"], 2, 2),  # a single leg
+    18: (["ma", "tn", "X", "eg", "jo", "X"], 2, 2),  # equal runs
 }
 
 
@@ -58,23 +56,23 @@ def _runs(df, **kw):
 
 @pytest.mark.parametrize("chunk_rows", [1, 10**9])
 @pytest.mark.parametrize("shuffle", [False, True])
-def test_eight_passengers(spark, chunk_rows, shuffle):
-    legs = legs_from_stops(spark, {p: s for p, (s, _, _) in EIGHT.items()}, shuffle)
+def test_worked_passengers(spark, chunk_rows, shuffle):
+    legs = legs_from_stops(spark, {p: s for p, (s, _, _) in WORKED.items()}, shuffle)
     if shuffle:
         legs = legs.repartition(5)
     got = _runs(legs, chunk_rows=chunk_rows)
-    assert got == {p: (a, b) for p, (_, a, b) in EIGHT.items()}
+    assert got == {p: (a, b) for p, (_, a, b) in WORKED.items()}
 
 
 def test_top_revisitors_order(spark):
-    legs = legs_from_stops(spark, {p: s for p, (s, _, _) in EIGHT.items()})
+    legs = legs_from_stops(spark, {p: s for p, (s, _, _) in WORKED.items()})
     top = seq.top_revisitors(seq.longest_runs(legs, reset="X")).collect()
-    assert [r.passenger_id for r in top] == [8, 4, 6]
+    assert [r.passenger_id for r in top] == [16, 12, 14]
     assert [r.position for r in top] == [1, 2, 3]
 
 
-def test_eight_passengers_have_no_breaks(spark):
-    legs = legs_from_stops(spark, {p: s for p, (s, _, _) in EIGHT.items()})
+def test_joined_stops_have_no_breaks(spark):
+    legs = legs_from_stops(spark, {p: s for p, (s, _, _) in WORKED.items()})
     assert seq.continuity_breaks(legs).count() == 0
 
 
@@ -104,9 +102,9 @@ def test_break_on_disconnected_legs(spark):
 
 
 def test_country_increment_example(spark):
-    legs = legs_from_stops(spark, {1: ["a", "b", "X", "X", "c"]})
+    legs = legs_from_stops(spark, {1: ["pt", "es", "X", "X", "fr", "it"]})
     rows = seq.leg_country_increment(legs, reset="X").orderBy("leg_no").collect()
-    assert [r.increment for r in rows] == [2, 0, 0, 1]
+    assert [r.increment for r in rows] == [2, 0, 0, 1, 1]
 
 
 def test_same_hour_legs_chunked_like_plain(spark):
