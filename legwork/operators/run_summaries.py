@@ -58,27 +58,36 @@ def summarise(
     reset: str = DEFAULT_RESET,
     order: Sequence[str] = LEG_ORDER,
     chunk_rows: int = CHUNK_ROWS,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
-    """One ``summary`` of the legs that are equal in ``by``, such as an entity and a day."""
+    """One ``summary`` of the legs that are equal in ``by``, such as an entity and a day.
+
+    ``heavy`` is as in :func:`~legwork.operators.sequence_scan.scan`.
+    """
     o = F.col(ORIGIN)
-    numbered = scan(
-        legs.withColumn("_stretch", F.struct(*by)),
-        "_stretch",
+    stop, none, first = F.when(o != F.lit(reset), o), F.lit(0).cast("bigint"), F.col("_run") == 0
+    empty = _run(none, F.array().cast("array<string>"))
+    summary = F.struct(
+        ~first, F.when(first, F.col("_own")).otherwise(empty), F.when(first, empty).otherwise(F.col("_own")), none, none, F.col("_last")
+    )
+
+    def value(numbered: DataFrame) -> DataFrame:
+        runs = numbered.groupBy(*by, "_run").agg(
+            _run(F.count(stop), F.collect_set(stop)).alias("_own"), F.max(F.when(F.col("_final"), F.col("_dest"))).alias("_last")
+        )
+        return merged(runs.select(*by, "_run", summary.cast(SUMMARY).alias("summary")), by, "_run")
+
+    return scan(
+        legs.select(*dict.fromkeys([*by, *order, ORIGIN, DESTINATION])),
+        by,
         order,
         chunk_rows,
         sums={"_run": F.coalesce((o == F.lit(reset)).cast("bigint"), F.lit(0).cast("bigint"))},
         lasts={"_dest": DESTINATION},
         last_row="_final",
+        heavy=heavy,
+        then=value,
     )
-    stop, none, first = F.when(o != F.lit(reset), o), F.lit(0).cast("bigint"), F.col("_run") == 0
-    runs = numbered.groupBy("_stretch", "_run").agg(
-        _run(F.count(stop), F.collect_set(stop)).alias("_own"), F.max(F.when(F.col("_final"), F.col("_dest"))).alias("_last")
-    )
-    empty = _run(none, F.array().cast("array<string>"))
-    summary = F.struct(
-        ~first, F.when(first, F.col("_own")).otherwise(empty), F.when(first, empty).otherwise(F.col("_own")), none, none, F.col("_last")
-    )
-    return merged(runs.select("_stretch.*", "_run", summary.cast(SUMMARY).alias("summary")), by, "_run")
 
 
 def run_values(summary: Column, reset: str = DEFAULT_RESET) -> list[Column]:

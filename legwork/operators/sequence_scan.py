@@ -16,11 +16,16 @@ Which entities are heavy is part of the query: an exact count whose result is
 broadcast (at most one row per ``chunk_rows`` input rows). Where it is empty,
 adaptive execution drops the chunked part before it reads anything. Null is an
 entity like any other.
+
+Rows of light entities come out grouped by entity. What is then counted per entity
+needs no further shuffle, provided that it is done before the two parts are put
+together: pass it as ``then``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,21 +46,33 @@ def hour_chunk(column: str) -> Column:
     return F.coalesce(hours, F.lit(0).cast("bigint"))
 
 
-def heavy_entities(df: DataFrame, entity: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """One column ``_heavy``: the entities with at least ``chunk_rows`` rows."""
-    counts = df.groupBy(F.col(entity).alias("_heavy")).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= chunk_rows).select("_heavy")
+def entity_columns(entity: str | Sequence[str]) -> list[str]:
+    """The columns that name an entity: one, or several together."""
+    return [entity] if isinstance(entity, str) else list(entity)
+
+
+def heavy_entities(df: DataFrame, entity: str | Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The entities with at least ``chunk_rows`` rows, in columns ``_heavy_<name>``."""
+    keys = [F.col(c).alias(f"_heavy_{c}") for c in entity_columns(entity)]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= chunk_rows).drop("_rows")
+
+
+def _same(pairs: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(b)) for a, b in pairs])
 
 
 def scan(
     df: DataFrame,
-    entity: str,
+    entity: str | Sequence[str],
     order: Sequence[str],
     chunk_rows: int = CHUNK_ROWS,
     sums: Mapping[str, Column] | None = None,
     leads: Mapping[str, str] | None = None,
     lasts: Mapping[str, str] | None = None,
     last_row: str | None = None,
+    heavy: DataFrame | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add running values per entity in ``order``.
 
@@ -67,18 +84,22 @@ def scan(
       last row), plus ``<name>_exists``, false only on the last row.
     * ``lasts``: name -> column; the last non-null value up to this row.
     * ``last_row``: name of a boolean column marking the entity's last row.
+    * ``heavy``: the entities to split, as :func:`heavy_entities` gives them, where they can
+      be told from less than ``df``. It may name them by some of their columns only.
+    * ``then``: what to do with the rows; it must treat every entity by itself.
     """
     values = (dict(sums or {}), dict(leads or {}), dict(lasts or {}), last_row)
-    heavy = F.broadcast(heavy_entities(df, entity, chunk_rows))
-    same = F.col(entity).eqNullSafe(F.col("_heavy"))
-    light = _plain(df.join(heavy, same, "left_anti"), entity, order, *values)
-    return light.unionByName(_chunked(df.join(heavy, same, "left_semi"), entity, order, hour_chunk(order[0]), *values))
+    keys = entity_columns(entity)
+    heavy = F.broadcast(heavy_entities(df, keys, chunk_rows) if heavy is None else heavy)
+    same = _same([(c.removeprefix("_heavy_"), c) for c in heavy.columns])
+    light = then(_plain(df.join(heavy, same, "left_anti"), keys, order, *values))
+    return light.unionByName(then(_chunked(df.join(heavy, same, "left_semi"), keys, order, hour_chunk(order[0]), *values)))
 
 
-def _plain(df: DataFrame, entity: str, order: Sequence[str], sums: Mapping[str, Column],
+def _plain(df: DataFrame, entity: list[str], order: Sequence[str], sums: Mapping[str, Column],
            leads: Mapping[str, str], lasts: Mapping[str, str], last_row: str | None) -> DataFrame:
     """The scan as one window per entity."""
-    w = Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w = Window.partitionBy(*entity).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out: dict[str, Column] = {}
     for name, expr in sums.items():
@@ -93,7 +114,7 @@ def _plain(df: DataFrame, entity: str, order: Sequence[str], sums: Mapping[str,
     return df.withColumns(out)
 
 
-def _chunked(df: DataFrame, entity: str, order: Sequence[str], chunk: Column, sums: Mapping[str, Column],
+def _chunked(df: DataFrame, entity: list[str], order: Sequence[str], chunk: Column, sums: Mapping[str, Column],
              leads: Mapping[str, str], lasts: Mapping[str, str], last_row: str | None) -> DataFrame:
     """The scan by chunks; ``chunk`` must never decrease along ``order``."""
     ordered = [F.col(c).asc_nulls_first() for c in order]
@@ -102,7 +123,7 @@ def _chunked(df: DataFrame, entity: str, order: Sequence[str], chunk: Column, su
         base = base.withColumn(f"_m_{name}", expr)
 
     key = F.struct(*[F.col(c) for c in order])
-    chunks = base.groupBy(entity, _CHUNK).agg(
+    chunks = base.groupBy(*entity, _CHUNK).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(f"_m_{name}").alias(f"_tot_{name}") for name in sums],
         *[F.min_by(F.col(src), key).alias(f"_first_{name}") for name, src in leads.items()],
@@ -111,10 +132,10 @@ def _chunked(df: DataFrame, entity: str, order: Sequence[str], chunk: Column, su
             for name, src in lasts.items()
         ],
     )
-    wc = Window.partitionBy(entity).orderBy(_CHUNK)
+    wc = Window.partitionBy(*entity).orderBy(_CHUNK)
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.select(
-        F.col(entity).alias("_of"),
+        *[F.col(c).alias(f"_of_{c}") for c in entity],
         F.col(_CHUNK).alias("_in"),
         "_n",
         *[F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums],
@@ -123,8 +144,8 @@ def _chunked(df: DataFrame, entity: str, order: Sequence[str], chunk: Column, su
         F.lead(_CHUNK).over(wc).isNotNull().alias("_has_next_chunk"),
     )
 
-    joined = base.join(offsets, F.col(entity).eqNullSafe(F.col("_of")) & (F.col(_CHUNK) == F.col("_in")))
-    w = Window.partitionBy(entity, _CHUNK).orderBy(*ordered)
+    joined = base.join(offsets, _same([(c, f"_of_{c}") for c in entity]) & (F.col(_CHUNK) == F.col("_in")))
+    w = Window.partitionBy(*entity, _CHUNK).orderBy(*ordered)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_in_chunk = F.row_number().over(w) == F.col("_n")
     out = {}

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.sequence_scan import CHUNK_ROWS, scan
+from legwork.operators.sequence_scan import CHUNK_ROWS, entity_columns, scan
 
 ENTITY = "passenger_id"
 LEG_ORDER = ("departs_at", "flight_id", "origin", "destination")
@@ -224,45 +224,52 @@ def shared_flights(legs: DataFrame, entity: str = ENTITY, flight: str = "flight_
 def longest_runs(
     legs: DataFrame,
     reset: str = DEFAULT_RESET,
-    entity: str = ENTITY,
+    entity: str | Sequence[str] = ENTITY,
     order: Sequence[str] = LEG_ORDER,
     chunk_rows: int = CHUNK_ROWS,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Per entity, the longest run counted as distinct stops and as all stops.
 
     Columns: entity, ``longest_run`` (distinct stops) and
     ``longest_run_with_duplicates`` (all stops), both bigint and 0 when the
-    entity has no run. The two maxima may come from different runs.
+    entity has no run. The two maxima may come from different runs. ``heavy`` is
+    as in :func:`~legwork.operators.sequence_scan.scan`.
 
     Plan: one scan over the legs numbers runs by the running count of reset
     origins and carries the last non-null destination; the entity's final leg
     emits that destination as the tail stop (an ``explode``, no second pass).
-    Runs are scored by an (entity, run) aggregate whose distinct count is first
-    spread over (entity, run, stop), then the per-entity maximum is taken.
+    Runs are scored by an (entity, run) aggregate, then the per-entity maximum is
+    taken, both where the scan left the entity's rows.
     Null origins stay as null stops so every entity keeps a run (scoring 0).
     """
-    o = F.col(ORIGIN)
-    numbered = scan(
-        legs,
-        entity,
+    o, keys = F.col(ORIGIN), entity_columns(entity)
+
+    def score(numbered: DataFrame) -> DataFrame:
+        tail = F.col("_dest")
+        stop_list = F.when(F.col("_final") & tail.isNotNull(), F.array(o, tail)).otherwise(F.array(o))
+        stops = numbered.select(*keys, "_run", F.explode(stop_list).alias("stop"))
+        s = F.col("stop")
+        member = F.when(s != F.lit(reset), s)
+        runs = stops.groupBy(*keys, "_run").agg(
+            F.count_distinct(member).alias("longest_run"),
+            F.count(member).alias("longest_run_with_duplicates"),
+        )
+        return runs.groupBy(*keys).agg(
+            F.max("longest_run").alias("longest_run"),
+            F.max("longest_run_with_duplicates").alias("longest_run_with_duplicates"),
+        )
+
+    return scan(
+        legs.select(*dict.fromkeys([*keys, *order, ORIGIN, DESTINATION])),
+        keys,
         order,
         chunk_rows,
         sums={"_run": F.coalesce((o == F.lit(reset)).cast("bigint"), F.lit(0).cast("bigint"))},
         lasts={"_dest": DESTINATION},
         last_row="_final",
-    )
-    tail = F.col("_dest")
-    stop_list = F.when(F.col("_final") & tail.isNotNull(), F.array(o, tail)).otherwise(F.array(o))
-    stops = numbered.select(entity, "_run", F.explode(stop_list).alias("stop"))
-    s = F.col("stop")
-    member = F.when(s != F.lit(reset), s)
-    runs = stops.groupBy(entity, "_run").agg(
-        F.count_distinct(member).alias("longest_run"),
-        F.count(member).alias("longest_run_with_duplicates"),
-    )
-    return runs.groupBy(entity).agg(
-        F.max("longest_run").alias("longest_run"),
-        F.max("longest_run_with_duplicates").alias("longest_run_with_duplicates"),
+        heavy=heavy,
+        then=score,
     )
 
 

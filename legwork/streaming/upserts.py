@@ -19,13 +19,14 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legwork.operators.pricing import comparable_sums
 from legwork.operators.run_summaries import merged, run_values, summarise
-from legwork.operators.sequences import DEFAULT_RESET
+from legwork.operators.sequence_scan import heavy_entities
+from legwork.operators.sequences import DEFAULT_RESET, LEG_ORDER
 from legwork.sources import store
 
 RUNS_SCHEMA = T.StructType(
@@ -56,38 +57,41 @@ def batch_marks(df: DataFrame, label: Column) -> dict[str, str]:
     return {r["_label"]: f"{r.n}:{r.h}" for r in rows}
 
 
-def summaries_as_of(legs: DataFrame, wanted: DataFrame, reset: str = DEFAULT_RESET) -> DataFrame:
-    """Run summaries of each (passenger_id, day, as_of) in ``wanted``.
+def summaries_as_of(legs: DataFrame, changed: Column, last: Column, reset: str = DEFAULT_RESET) -> DataFrame:
+    """Run summaries per passenger_id, day of departure and date of arrival ``as_of``.
 
-    They cover the legs that departed on ``day`` and were received up to ``as_of``. Legs are
-    copied once for each date of arrival that touches their day, which is seldom more than two.
+    Each covers the legs that departed on ``day`` and were received up to ``as_of``. There is
+    one for every date up to ``last`` on which such a leg arrived, from the first on that is
+    ``changed``. Legs are copied once for each of these dates, which are seldom more than two;
+    they are brought together by passenger and day once, and all further steps work there.
     """
-    copies = legs.join(wanted, ["passenger_id", "day"]).where(F.to_date("received_at") <= F.col("as_of"))
-    return summarise(copies, ["passenger_id", "day", "as_of"], reset)
+    day = Window.partitionBy("passenger_id", "day")
+    legs = legs.select("passenger_id", F.to_date("departs_at").alias("day"), *LEG_ORDER, F.to_date("received_at").alias("_received"))
+    dated = legs.withColumns({"_dates": F.collect_set("_received").over(day), "_since": F.min(F.when(changed, F.col("_received"))).over(day)})
+    wanted = F.filter("_dates", lambda d: (d >= F.col("_since")) & (d >= F.col("_received")) & (d <= last))
+    copies = dated.select("passenger_id", "day", *LEG_ORDER, F.explode(wanted).alias("as_of"))
+    heavy = heavy_entities(legs, ["passenger_id", "day"])
+    return summarise(copies, ["passenger_id", "day", "as_of"], reset, heavy=heavy)
 
 
-def upsert_runs(legs: DataFrame, root: str, reset: str = DEFAULT_RESET, days_per_job: int = 92) -> DataFrame:
-    """Apply every new or changed day of ``legs`` in date order; return the current table.
+def upsert_runs(legs: DataFrame, root: str, reset: str = DEFAULT_RESET, days_per_job: int | None = None) -> DataFrame:
+    """Apply every new or changed day of ``legs``; return the current table.
 
-    ``days_per_job`` days are valued in one Spark job when catching up; the table
-    can be read as of each of them (see :func:`runs_after`).
+    The table can be read as of each day (see :func:`runs_after`). Every job reads all legs,
+    so one values all days that are due; with ``days_per_job`` it takes so many in date order,
+    and a run that is stopped keeps those that are done.
     """
     spark = legs.sparkSession
-    day = F.to_date("received_at")
-    marks = batch_marks(legs, day.cast("string"))
+    marks = batch_marks(legs, F.to_date("received_at").cast("string"))
     known = {label: mark for label, (_, mark) in store.latest_by_label(spark, f"{root}/days").items()}
     pending = sorted(d for d in marks if marks[d] != known.get(d))
-    legs = legs.withColumn("day", F.to_date("departs_at"))
-    key = ["passenger_id", "day"]
-    received = legs.select(*key, day.alias("as_of")).distinct()
-    for i in range(0, len(pending), days_per_job):
-        days = pending[i:i + days_per_job]
+    step = days_per_job or max(1, len(pending))
+    for i in range(0, len(pending), step):
+        days = pending[i:i + step]
         # A batch that has changed also changes what later ones had found.
-        last = max([*days, *known])
-        since = received.where(F.col("as_of").cast("string").isin(days)).groupBy(*key).agg(F.min("as_of").alias("_since"))
-        wanted = received.join(since, key).where((F.col("as_of") >= F.col("_since")) & (F.col("as_of") <= F.lit(last).cast("date")))
-        rows = summaries_as_of(legs, wanted.drop("_since"), reset).withColumn("version", F.lit(time.time_ns()))
-        store.publish(rows, f"{root}/daily", tag=days[-1])
+        last = F.lit(max([*days, *known])).cast("date")
+        rows = summaries_as_of(legs, F.col("_received").cast("string").isin(days), last, reset)
+        store.publish(rows.withColumn("version", F.lit(time.time_ns())), f"{root}/daily", tag=days[-1])
         applied = spark.createDataFrame([(d, marks[d]) for d in days], "day string, mark string")
         store.note(applied.select(F.concat_ws("|", "day", "mark").alias("tag")), f"{root}/days")
         known |= {d: marks[d] for d in days}
@@ -102,7 +106,8 @@ def runs_after(spark: SparkSession, root: str, day: dt.date | None = None, reset
     if day is not None:
         daily = daily.where(F.col("as_of") <= F.lit(day))
     newest = F.max_by("summary", F.struct("as_of", "version"))
-    days = daily.groupBy("passenger_id", "day").agg(newest.alias("summary"))
+    # A passenger's days are merged where they are found: summaries move once.
+    days = daily.repartition("passenger_id").groupBy("passenger_id", "day").agg(newest.alias("summary"))
     return merged(days, ["passenger_id"], "day").select("passenger_id", *run_values(F.col("summary"), reset))
 
 

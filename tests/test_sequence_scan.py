@@ -71,3 +71,13 @@ def test_legs_without_a_passenger_survive_on_both_paths(spark):
         assert seq.longest_runs(legs, chunk_rows=chunk_rows).count() == 2
         origins = seq.running_origins(legs, chunk_rows=chunk_rows, block=4).collect()
         assert sorted(len(r.origins_so_far) for r in origins) == sorted(2 * [1, 2, 3, 4, 5, 6])
+
+
+def test_entities_of_several_columns_are_scored_apart(spark, odd):
+    legs = read_table(spark, odd, "flight_legs").withColumn("half", F.month("departs_at") > 6)
+    whole = legs.withColumn("both", F.struct("passenger_id", "half"))
+    wanted = sorted(seq.longest_runs(whole, entity="both").select("both.*", "longest_run", "longest_run_with_duplicates").collect(), key=repr)
+    heavy = heavy_entities(legs, "passenger_id", 50)
+    assert heavy.count() > 0
+    for given in (None, heavy):
+        assert sorted(seq.longest_runs(legs, entity=["passenger_id", "half"], heavy=given).collect(), key=repr) == wanted
