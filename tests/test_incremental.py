@@ -80,6 +80,16 @@ def test_runs_upsert_after_every_day_and_late_legs(spark, scratch_dir):
     assert store.commits(spark, f"{scratch_dir}/daily").count() == jobs
 
 
+def test_a_long_catch_up_reads_the_legs_once_and_keeps_every_day(spark, scratch_dir):
+    # Made-up legs of one passenger, one received on each of 120 days.
+    start = dt.datetime(2025, 1, 1, 9)
+    days = [start + dt.timedelta(days=i) for i in range(120)]
+    legs = spark.createDataFrame([(1, i, "fr", "de", t.date(), t, t) for i, t in enumerate(days)], FLIGHT_LEGS)
+    assert upserts.upsert_runs(legs, scratch_dir).collect() == [(1, 2, 121)]
+    assert store.commits(spark, f"{scratch_dir}/daily").count() == 1
+    assert upserts.runs_after(spark, scratch_dir, days[9].date()).collect() == [(1, 2, 11)]
+
+
 def test_runs_and_breaks_streams_restart_without_loss(spark, sf0001, scratch_dir):
     legs = read_table(spark, sf0001, "flight_legs")
     landing = os.path.join(scratch_dir, "landing")
