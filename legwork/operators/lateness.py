@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.sequences import DEFAULT_RESET, longest_runs
+from legwork.operators.sequence_scan import heavy_entities
+from legwork.operators.sequences import DEFAULT_RESET, ENTITY, longest_runs
+
 
 def latest_departures(legs: DataFrame) -> DataFrame:
     """(received_on, latest): the latest departure among the legs of each date of arrival."""
@@ -45,11 +47,13 @@ def delay_impact(legs: DataFrame, delays: Sequence[int], reset: str = DEFAULT_RE
     late = judged.where(is_late(F.lit(min(delays)))).select("*", delay).where(is_late(F.col("delay_days").cast("int")))
     losing = late.groupBy("delay_days", "passenger_id").agg(F.count(F.lit(1)).alias("late_legs"))
 
+    heavy = heavy_entities(legs, ENTITY)
     copies = judged.join(losing.select("delay_days", "passenger_id"), "passenger_id")
-    kept = copies.where(~is_late(F.col("delay_days").cast("int"))).withColumn("_entity", F.struct("passenger_id", "delay_days"))
+    kept = copies.where(~is_late(F.col("delay_days").cast("int")))
     runs = ["longest_run", "longest_run_with_duplicates"]
-    left = longest_runs(kept, reset, entity="_entity").select("_entity.*", F.struct(*runs).alias("_left"))
-    whole = longest_runs(legs.join(losing.select("passenger_id").distinct(), "passenger_id", "left_semi"), reset).select("passenger_id", F.struct(*runs).alias("_whole"))
+    left = longest_runs(kept, reset, entity=["passenger_id", "delay_days"], heavy=heavy).select("passenger_id", "delay_days", F.struct(*runs).alias("_left"))
+    losers = legs.join(losing.select("passenger_id").distinct(), "passenger_id", "left_semi")
+    whole = longest_runs(losers, reset, heavy=heavy).select("passenger_id", F.struct(*runs).alias("_whole"))
     none = F.struct(*[F.lit(0).cast("bigint").alias(c) for c in runs])
     changed = losing.join(left, ["passenger_id", "delay_days"], "left").join(whole, "passenger_id").withColumn("_changed", F.coalesce("_left", none) != F.col("_whole"))
     counts = changed.groupBy("delay_days").agg(
