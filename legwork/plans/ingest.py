@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from legwork.operators import cleaning
 from legwork.plans import flights as _flights
 from legwork.operators.pipelines import audited
+from legwork.operators.sequence_scan import heavy_entities
 from legwork.session import job_folder
 from legwork.sources.store import publish
 from legwork.sources.tables import read_table
@@ -95,10 +96,11 @@ def vehicle_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def longest_runs_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest runs per passenger on validated, normalised, de-duplicated legs."""
-    from legwork.operators.sequences import longest_runs
+    from legwork.operators.sequences import ENTITY, longest_runs
 
     legs = read_table(spark, tables_dir, "flight_legs")
-    return longest_runs(cleaning.clean_legs(legs))
+    # Cleaning only takes rows away, so the raw feed tells which passengers may be heavy.
+    return longest_runs(cleaning.clean_legs(legs), heavy=heavy_entities(legs, ENTITY))
 
 
 # --- The same results in SQL (DuckDB dialect), checked by the tests ---------
