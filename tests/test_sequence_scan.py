@@ -73,11 +73,18 @@ def test_legs_without_a_passenger_survive_on_both_paths(spark):
         assert sorted(len(r.origins_so_far) for r in origins) == sorted(2 * [1, 2, 3, 4, 5, 6])
 
 
-def test_entities_of_several_columns_are_scored_apart(spark, odd):
-    legs = read_table(spark, odd, "flight_legs").withColumn("half", F.month("departs_at") > 6)
+def test_entities_of_several_columns_are_scored_apart(spark):
+    # Made-up legs: passenger 1 and the legs without a passenger are many, the others few.
+    base = dt.datetime(2025, 6, 30, 12)
+    times = [base + dt.timedelta(minutes=20 * i) for i in range(72)]
+    rows = [
+        (p, i, ["fr", "uk", "de", "it", None][(i * i + (p or 0)) % 5], ["es", None, "uk"][i % 3], t.date(), t, t)
+        for p, every in ((1, 1), (None, 1), (2, 9), (3, 10)) for i, t in enumerate(times) if i % every == 0
+    ]
+    legs = spark.createDataFrame(rows, FLIGHT_LEGS).withColumn("half", F.month("departs_at") > 6)
     whole = legs.withColumn("both", F.struct("passenger_id", "half"))
     wanted = sorted(seq.longest_runs(whole, entity="both").select("both.*", "longest_run", "longest_run_with_duplicates").collect(), key=repr)
     heavy = heavy_entities(legs, "passenger_id", 50)
-    assert heavy.count() > 0
+    assert heavy.count() == 2
     for given in (None, heavy):
         assert sorted(seq.longest_runs(legs, entity=["passenger_id", "half"], heavy=given).collect(), key=repr) == wanted
