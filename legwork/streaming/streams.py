@@ -20,7 +20,6 @@ its results were already committed: nothing is lost or counted twice.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,9 @@ from legwork.streaming.keyed_table import KeyedTable
 from legwork.streaming.run_state import RunState
 from legwork.streaming.upserts import PRICE_SUMS_SCHEMA
 
+# A task sorts about so many legs, however many are stored.
+ROWS_PER_TASK = 500_000
+
 BREAKS_SCHEMA = T.StructType(
     [
         T.StructField("passenger_id", T.LongType()),
@@ -76,7 +78,14 @@ def _store_batch(batch: DataFrame, leg_store: str, label: str) -> DataFrame:
     if not done:
         store.publish(batch, leg_store, tag=label)
     paths = [r.path for r in store.commits(spark, leg_store).where(F.col("tag") <= label).collect()]
-    return reduce(DataFrame.unionByName, [spark.read.schema(batch.schema).parquet(p) for p in paths])
+    return spark.read.schema(batch.schema).parquet(*paths)
+
+
+def legs_of(passengers: DataFrame, legs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The legs of some passengers, dealt by passenger to more tasks the more legs there are."""
+    tasks = max(int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-legs.count() // rows_per_task))
+    # The join deals the legs as the passengers are dealt; what follows works where they lie.
+    return legs.join(passengers.repartition(tasks, "passenger_id").hint("merge"), "passenger_id", "left_semi")
 
 
 def _recomputing_apply(root: str, schema: T.StructType, keys: list[str],
@@ -89,7 +98,7 @@ def _recomputing_apply(root: str, schema: T.StructType, keys: list[str],
             return
         legs = _store_batch(batch, f"{root}/legs", label)
         touched = batch.select("passenger_id").distinct()
-        rows = compute(legs.join(touched, "passenger_id", "left_semi"))
+        rows = compute(legs_of(touched, legs))
         table.replace_keys(touched, rows, label, on=["passenger_id"])
 
     return apply

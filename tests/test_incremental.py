@@ -108,6 +108,18 @@ def test_runs_and_breaks_streams_restart_without_loss(spark, sf0001, scratch_dir
     assert again.last_batch() == last
 
 
+def test_more_legs_are_dealt_to_more_tasks(spark):
+    # Made-up legs of 1,000 passengers, of whom every second one is wanted.
+    legs = spark.range(4000).select((F.col("id") % 1000).alias("passenger_id"), F.col("id").alias("flight_id"))
+    wanted = spark.range(0, 1000, 2).select(F.col("id").alias("passenger_id"))
+    found = streams.legs_of(wanted, legs, rows_per_task=100).withColumn("task", F.spark_partition_id())
+    last = F.lead("flight_id").over(Window.partitionBy("passenger_id").orderBy("flight_id"))
+    rows = found.withColumn("next", last).collect()
+    assert len(rows) == 2000 and all(r.passenger_id % 2 == 0 for r in rows)
+    sizes = [sum(r.task == t for r in rows) for t in {r.task for r in rows}]
+    assert len(sizes) > 8 and max(sizes) < 250
+
+
 def test_price_stream_counts_each_sale_once(spark, sf0001, scratch_dir):
     vehicles = read_table(spark, sf0001, "vehicles")
     sales = read_table(spark, sf0001, "vehicle_sales").withColumn("_pos", F.monotonically_increasing_id())
