@@ -7,8 +7,8 @@ covered; the results table records the last applied batch id (see
 replays at most the batch that was in flight, and that replay is skipped if
 its results were already committed: nothing is lost or counted twice.
 
-* :func:`runs_stream` keeps a summary per passenger and day of departure, and
-  summarises again only the days that a batch touches (see
+* :func:`runs_stream` keeps a summary per passenger and month of departure, and
+  summarises again only the months that a batch touches (see
   :class:`~legwork.streaming.run_state.RunState`).
 * :func:`breaks_stream` keeps every received leg in a leg store (one committed
   version per batch); touched passengers are recomputed from the store and their

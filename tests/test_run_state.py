@@ -13,6 +13,7 @@ from frames import check_against_sql
 from legwork.operators.run_summaries import merged, run_values, summarise
 from legwork.operators.sequences import longest_runs
 from legwork.plans import flights
+from legwork.sources import store
 from legwork.sources.tables import FLIGHT_LEGS, read_table
 from legwork.streaming.run_state import RunState
 
@@ -64,6 +65,13 @@ def test_interrupted_batch_leaves_no_trace(spark, scratch_dir, monkeypatch):
     assert sorted(state.current().collect()) == sorted(longest_runs(legs).collect())
 
 
+def test_state_holds_one_summary_per_passenger_and_month(spark, scratch_dir):
+    legs = _made_up_legs(spark, 200)  # of twelve days in one month
+    RunState(spark, scratch_dir).apply(legs, 0)
+    kept = store.read_latest(spark, f"{scratch_dir}/state")
+    assert kept.count() == 2 * legs.select("passenger_id").distinct().count()  # the month's and the whole
+
+
 def test_state_with_watermark_equals_sql(spark, sf0001, scratch_dir):
     legs = read_table(spark, sf0001, "flight_legs")
     for delay in (7, 60):
