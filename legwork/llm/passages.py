@@ -6,8 +6,9 @@
 2. The seeds of one passage may each have been met elsewhere. Where neighbouring seeds lead
    to different first documents, or places, runs of RUN words are therefore matched in the
    same way; so each run of 50 words met earlier leads to a document that has all of it. For
-   changed passages, pairs of such seeds some way apart are matched too: a hash picks one seed
-   in PAIRED, the same ones in every document, and what stands between them may differ.
+   changed passages, all pairs of such seeds some way apart are matched too; what stands
+   between the two may differ. Seeds that follow each other in their first document are
+   posted together, as a set, so that pairs take little room.
 3. The matches of two documents are merged where they lie on one diagonal. The pieces are
    chained in order in both documents; a chain pays for the words it skips. A Fenwick
    tree over the source's places finds the best piece to go on from.
@@ -16,8 +17,8 @@
    enough words agree and at least IDENTITY of the length.
 
 A changed passage is found by its seeds: one without SEED equal words in a row is not. One
-whose parts all stand elsewhere too is found by its pairs: of 80-word passages with five
-changed words, about one in 200 has no pair across the place where the parts meet.
+whose parts all stand elsewhere too is found by its pairs: it needs an unchanged seed on
+either side of the place where the parts meet, PAIR_GAP words apart.
 
 Defined results: null and short texts have no passages; a document is never its own
 source; an id must stand for one text, and a row without an id is left out; the source
@@ -41,8 +42,7 @@ from legwork.llm.words import mix, slices, text_grams, words
 SEED = 5
 #: A longer run of words, a multiple of SEED, that finds the document with a whole passage.
 RUN = 50
-#: One seed in PAIRED is joined with the others so picked that begin so many words later.
-PAIRED = 4
+#: A seed is paired with those that begin so many words later.
 PAIR_GAP = (16, 48)
 MIN_WORDS = 50
 IDENTITY = 0.8
@@ -50,17 +50,20 @@ _GAP_COST = 0.25
 _MIN_CHAIN = 20
 #: Most words from one seed to the next of one piece, or between two stretches of an alignment.
 _REACH = 48
-_MATCH = ["keys", "ids", "at", "firsts", "first_at", "nears", "near_at"]
+#: Seeds posted together start in the same TILE words of the first document that has them.
+TILE = 16
+_MATCH = ["keys", "ids", "at", "firsts", "first_at", "nears", "near_at", "home"]
+_POSTING = ["keys", "ids", "at", "held"]
 _CHAIN = ["id", "source", "start", "end", "source_start", "source_end"]
 
 
-def _packed(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, ranges: int) -> list[pa.Array]:
-    """Places of keys as one row per range of keys: part, keys, ids, at."""
+def _packed(ranges: int, keys: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    """Keys and what belongs to them as one row per range of keys, after the range's number."""
     order = np.argsort(keys, kind="stable")
     bounds = range_bounds(keys[order], ranges)
     full = np.flatnonzero(np.diff(bounds))
     cut = [order[bounds[i] : bounds[i + 1]] for i in full]
-    return [pa.array(full, pa.int32()), *(pa.array([pack(x[c], up) for c in cut], pa.binary()) for x, up in ((keys, True), (ids, False), (at, False)))]
+    return [pa.array(full, pa.int32()), *(pa.array([pack(x[c], up) for c in cut], pa.binary()) for x, up in ((keys, True), *((v, False) for v in values)))]
 
 
 def _seed_postings(docs: DataFrame, ranges: int) -> DataFrame:
@@ -70,21 +73,47 @@ def _seed_postings(docs: DataFrame, ranges: int) -> DataFrame:
             row, keys = text_grams(found, SEED, short=False)
             # Seeds come in order, so a seed's place is its rank within the text.
             at = np.arange(len(row)) - np.searchsorted(row, row)
-            yield pa.RecordBatch.from_arrays(_packed(keys, batch["id"].to_numpy()[row], at, ranges), ["part", "keys", "ids", "at"])
+            yield pa.RecordBatch.from_arrays(_packed(ranges, keys, batch["id"].to_numpy()[row], at), ["part", "keys", "ids", "at"])
 
     return docs.mapInArrow(post, "part int, keys binary, ids binary, at binary")
 
 
+def shared_pairs(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys, ids and places by which postings meet if they have a pair of seeds in common, and each one's posting.
+
+    ``held`` has a bit for every seed of a posting, as ``seed_pairs`` gives it. Postings with the
+    same seeds meet as they are; the first document of each such set gives all its pairs too.
+    """
+    order = np.lexsort((ids.view(np.int64), held, keys))
+    k, h, i = keys[order], held[order], ids[order]
+    new_key = np.concatenate([[True], k[1:] != k[:-1]])
+    new_set = new_key | np.concatenate([[True], h[1:] != h[:-1]])
+    first = np.maximum.accumulate(np.where(new_set, np.arange(len(k)), 0))
+    starts = np.flatnonzero(new_key)
+    sets = np.repeat(np.add.reduceat(new_set, starts, dtype=int), np.diff(np.append(starts, len(k))))
+    one = order[(sets > 1) & (i == i[first])]
+    bits = (held[one, None] >> np.arange(2 * TILE, dtype=np.uint64)) & np.uint64(1) > 0
+    row, a, b = np.nonzero(bits[:, :TILE, None] & bits[:, None, TILE:])
+    pairs = mix(keys[one[row]] ^ (1 + a * TILE + b).astype(np.uint64))
+    # A posting stands at its first seed.
+    places = at[one[row]] + (a - bits.argmax(1)[row]).astype(np.uint64)
+    return tuple(np.concatenate(x) for x in ((mix(keys ^ mix(held)), pairs), (ids, ids[one[row]]), (at, places), (np.arange(len(keys)), one[row])))
+
+
 def _matches(postings: DataFrame, blocks: int) -> DataFrame:
     """Every place of a key that several documents have, packed by the block of its document.
 
     Beside it stand a place in the first document that has the key and one in the document
     before; in the first document itself, both are its own. Repetitions go with repetitions
-    in turn, so that a text repeated in both documents stays on few diagonals.
+    in turn, so that a text repeated in both documents stays on few diagonals. ``home`` is the
+    first place of all. Postings of seed pairs give each match once, and only those with another document.
     """
+    paired = "held" in postings.columns
 
     def match(table: pa.Table) -> pa.Table:
-        keys, ids, at = (np.concatenate([unpack(x, n == "keys") for x in table[n].to_pylist()]) for n in ("keys", "ids", "at"))
+        keys, ids, at, *held = (np.concatenate([unpack(x, n == "keys") for x in table[n].to_pylist()]) for n in _POSTING[: 3 + paired])
+        if paired:
+            keys, ids, at, posting = shared_pairs(keys, ids, at, *held)
         order = np.lexsort((at, ids.view(np.int64), keys))
         keys, ids, at = keys[order], ids[order], at[order]
         places = np.arange(len(keys))
@@ -100,8 +129,17 @@ def _matches(postings: DataFrame, blocks: int) -> DataFrame:
         # Rows that repeat an id give each place once.
         kept = np.flatnonzero(shared & (new_doc | np.concatenate([[True], at[1:] != at[:-1]])))
         own, first = own[kept], first[kept]
+        home = at[first]
         near = np.where(own == first, own, own_before[kept])
         first, near = (x + (kept - own) % times[x] for x in (first, near))
+        if paired:
+            match_of = posting[order][kept].astype(np.uint64)
+            for x in (first, near):
+                match_of = mix(mix(match_of ^ ids[x]) ^ (at[x] - at[kept]))
+            other = np.flatnonzero(ids[first] != ids[kept])
+            other = other[np.lexsort((at[kept[other]], match_of[other]))]
+            other = other[np.concatenate([[True], match_of[other[1:]] != match_of[other[:-1]]])[: len(other)]]
+            kept, first, near, home = (x[other] for x in (kept, first, near, home))
         block = (mix(ids[kept]) % np.uint64(blocks)).astype(np.int32)
         order = np.argsort(block, kind="stable")
         bounds = np.searchsorted(block[order], np.arange(blocks + 1))
@@ -109,7 +147,7 @@ def _matches(postings: DataFrame, blocks: int) -> DataFrame:
         cut = [order[bounds[i] : bounds[i + 1]] for i in full]
         # Long runs join several keys, so half of each is enough. Where both partners are the
         # same, the second takes no room once compressed.
-        values = (keys[kept] & np.uint64(0xFFFFFFFF), ids[kept], at[kept], ids[first], at[first], ids[near] - ids[first], at[near] ^ at[first])
+        values = (keys[kept] & np.uint64(0xFFFFFFFF), ids[kept], at[kept], ids[first], at[first], ids[near] - ids[first], at[near] ^ at[first], home ^ at[first])
         return pa.table({"block": pa.array(full, pa.int32()), **{n: pa.array([pack(v[c]) for c in cut], pa.binary()) for n, v in zip(_MATCH, values, strict=True)}})
 
     return postings.groupBy("part").applyInArrow(match, "block int, " + ", ".join(f"{n} binary" for n in _MATCH))
@@ -132,26 +170,34 @@ def long_runs(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, first: np.ndarr
     return total, ids[whole], at[whole]
 
 
-def seed_pairs(keys: np.ndarray, ids: np.ndarray, at: np.ndarray, first: np.ndarray, shift: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Keys, ids and places of pairs of picked seeds that lead to different documents or far places.
+def seed_pairs(ids: np.ndarray, at: np.ndarray, first: np.ndarray, shift: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All pairs of seeds that lead to different documents or far places, as keys, ids, places and seeds held.
 
-    Seeds are given as to ``long_runs``. One that stands just before as well, as in a text that
-    repeats itself, is picked once.
+    Seeds are given as to ``long_runs``; ``first`` and ``home``, the first place there, tell which
+    seed it is. Those that follow each other on one diagonal in one tile of ``first`` are taken
+    together: a key names two tiles, and ``held`` has a bit for every seed of either. What a text
+    repeats is given once in every PAIR_GAP[0] words.
     """
-    picked = np.flatnonzero(keys % np.uint64(PAIRED) == 0)
-    order = picked[np.lexsort((picked, keys[picked]))]
-    again = (keys[order[1:]] == keys[order[:-1]]) & (ids[order[1:]] == ids[order[:-1]]) & (at[order[1:]] - at[order[:-1]] <= PAIR_GAP[0])
-    picked = np.sort(order[np.concatenate([[True], ~again])]) if len(order) else order
+    same = [ids, first, shift, home // TILE, at - home]
+    starts = np.flatnonzero(np.concatenate([[True], np.any([x[1:] != x[:-1] for x in same], 0)])) if len(ids) else np.zeros(0, int)
+    ends = np.append(starts[1:], len(ids))[: len(starts)] - 1
+    seeds = np.bitwise_or.reduceat(np.uint64(1) << (home % TILE).astype(np.uint64), starts) if len(ids) else np.zeros(0, np.uint64)
+    tile = mix(mix(first[starts].astype(np.uint64)) ^ (home[starts] // TILE).astype(np.uint64))
     found = [np.zeros((2, 0), int)]
-    for step in range(1, len(picked)):
-        a, b = picked[:-step], picked[step:]
-        near = (ids[a] == ids[b]) & (at[b] - at[a] <= PAIR_GAP[1])
+    for step in range(1, len(starts)):
+        a, b = starts[:-step], starts[step:]
+        near = (ids[a] == ids[b]) & (at[b] - at[ends[:-step]] <= PAIR_GAP[1])
         if not near.any():
             break
-        good = near & (at[b] - at[a] >= PAIR_GAP[0]) & ((first[a] != first[b]) | (np.abs(shift[a] - shift[b]) > _REACH))
-        found.append(np.stack([a[good], b[good]]))
+        good = near & (at[ends[step:]] - at[a] >= PAIR_GAP[0]) & ((first[a] != first[b]) | (np.abs(shift[a] - shift[b]) > _REACH))
+        found.append(np.flatnonzero(good) + np.array([[0], [step]]))
     a, b = np.concatenate(found, 1)
-    return mix(mix(keys[a]) ^ keys[b]), ids[a], at[a]
+    out = [mix(mix(tile[a]) ^ tile[b]), ids[starts[a]], at[starts[a]], seeds[a] | seeds[b] << np.uint64(TILE)]
+    spot = out[2] // PAIR_GAP[0]
+    order = np.lexsort((out[2], spot, out[3], out[0], out[1]))
+    new = np.any([x[order[1:]] != x[order[:-1]] for x in (spot, out[3], out[0], out[1])], 0)
+    order = order[np.concatenate([[True], new])[: len(order)]]
+    return tuple(x[order] for x in out)
 
 
 def chain_pieces(start: list[int], source: list[int], length: list[int]) -> list[tuple[int, int]]:
@@ -238,29 +284,30 @@ def _chains(matches: DataFrame, size: int, ranges: int = 0) -> DataFrame:
 
     def chain(table: pa.Table) -> pa.Table:
         keys, *places = (np.concatenate([unpack(x) for x in table[n].to_pylist()]) for n in _MATCH)
-        places[4], places[5] = places[4] + places[2], places[5] ^ places[3]
-        ids, at, first, first_at, near, near_at = (x.view(np.int64) for x in places)
+        places[4], places[5], places[6] = places[4] + places[2], places[5] ^ places[3], places[6] ^ places[3]
+        ids, at, first, first_at, near, near_at, home = (x.view(np.int64) for x in places)
         a, b = np.flatnonzero(first != ids), np.flatnonzero((near != ids) & (near != first))
         both = np.concatenate([a, b])
         found = _chain(ids[both], at[both], np.concatenate([first[a], near[b]]), np.concatenate([first_at[a], near_at[b]]), size)
-        runs = [pa.array([], t) for t in (pa.int32(), *[pa.binary()] * 3)]
+        runs = [pa.array([], t) for t in (pa.int32(), *[pa.binary()] * 4)]
         if ranges:
             order = np.lexsort((at, ids))
-            seeds = [x[order] for x in (keys, ids, at, first, at - first_at)]
-            both = zip(long_runs(*seeds), seed_pairs(*seeds), strict=True)
-            runs = _packed(*(np.concatenate(x) for x in both), ranges)
-        posted = pa.table(dict(zip(["part", "keys", "ids", "at"], runs, strict=True)))
+            keys, *seeds, home = (x[order] for x in (keys, ids, at, first, at - first_at, home))
+            whole = long_runs(keys, *seeds)
+            both = zip([*whole, np.zeros(len(whole[0]), np.uint64)], seed_pairs(*seeds, home), strict=True)
+            runs = _packed(ranges, *(np.concatenate(x) for x in both))
+        posted = pa.table(dict(zip(["part", *_POSTING], runs, strict=True)))
         return pa.concat_tables([posted, found], promote_options="default")
 
-    return matches.groupBy("block").applyInArrow(chain, "part int, keys binary, ids binary, at binary, " + ", ".join(f"{n} long" for n in _CHAIN))
+    return matches.groupBy("block").applyInArrow(chain, "part int, " + "".join(f"{n} binary, " for n in _POSTING) + ", ".join(f"{n} long" for n in _CHAIN))
 
 
 def _all_chains(texts: DataFrame, parts: int) -> DataFrame:
     """Chains of seeds, and those of long runs and pairs that no chain of seeds between the same documents covers."""
     # More ranges than partitions keep what one call holds small.
-    linked = stored(_chains(_matches(_seed_postings(texts, 4 * parts), parts), SEED, parts), "chains", free=True)
+    linked = stored(_chains(_matches(_seed_postings(texts, 4 * parts), parts), SEED, 4 * parts), "chains", free=True)
     short = linked.filter("part is null").select(*_CHAIN)
-    runs = _chains(_matches(linked.filter("part is not null").select("part", "keys", "ids", "at"), parts), PAIR_GAP[0] + SEED).select(*_CHAIN)
+    runs = _chains(_matches(linked.filter("part is not null").select("part", *_POSTING), parts), PAIR_GAP[0] + SEED + TILE).select(*_CHAIN)
     inside = (
         (F.col("s.id") == F.col("r.id")) & (F.col("s.source") == F.col("r.source"))
         & (F.col("s.start") <= F.col("r.start")) & (F.col("s.end") >= F.col("r.end"))

@@ -129,6 +129,19 @@ def test_changed_passages_whose_halves_stand_elsewhere(spark, make_words):
     assert found <= {(6 * i + 5, 6 * i + 2) for i in range(cases)} and len(found) >= 0.9 * cases
 
 
+def test_no_passage_with_few_unchanged_words_in_a_row_is_lost(spark, make_words):
+    """Made-up passages with every seventh word changed, whose halves stand alone before either document."""
+    rows, cases = [], 60
+    for i in range(cases):
+        words = make_words(66)
+        changed = [f"new{k}" if k % 7 == 3 else w for k, w in enumerate(words)]
+        parts = [words[:33], words[33:], words, changed[:33], changed[33:], changed]
+        rows += [(6 * i + k, " ".join(make_words(25) + part + make_words(25))) for k, part in enumerate(parts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.source_id) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(6 * i + 5, 6 * i + 2) for i in range(cases)}
+
+
 def test_many_small_changes_lose_no_passage(spark, make_words):
     """Every tenth word is changed, or every seventh."""
     rows = []
