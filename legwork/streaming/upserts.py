longest_runs_upsert: copy summaries of neighbouring legs, not legs

Symptom: days on which one passenger has many legs, some of them received weeks late, were copied leg by leg for every later date of arrival, and tasks spilled while sorting the copies.
Evidence: Spark's event log for 18.2 million legs, a tenth of one passenger, 6 cores: 7,381 MB spilled to disk, 765 CPU seconds, 1,258 MB in the largest task.
Fix: neighbouring legs received on the same date are summarised once, and their summaries are copied and merged for the later dates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2425 -> 1565 s, shuffle 2.53 -> 2.58 GB, spill 22.13 -> 0.00 GB, read 1.99 -> 2.04 GB, longest task 124 -> 16 s, peak JVM execution memory of a task 1476 -> 336 MB; at 6 GB of input CPU 14986 -> 8406 s, shuffle 15.58 -> 16.46 GB, spill 106.52 -> 6.81 GB, read 12.24 -> 12.38 GB, longest task 186 -> 18 s, peak JVM execution memory of a task 1342 -> 1107 MB; with hot keys, at 1 GB of input CPU 4852 -> 1674 s, shuffle 2.24 -> 2.28 GB, spill 43.60 -> 0.00 GB, read 1.91 -> 1.95 GB, longest task 264 -> 16 s, peak JVM execution memory of a task 2953 -> 302 MB.

@@ -62,16 +62,21 @@ def summaries_as_of(legs: DataFrame, changed: Column, last: Column, reset: str =
 
     Each covers the legs that departed on ``day`` and were received up to ``as_of``. There is
     one for every date up to ``last`` on which such a leg arrived, from the first on that is
-    ``changed``. Legs are copied once for each of these dates, which are seldom more than two;
-    they are brought together by passenger and day once, and all further steps work there.
+    ``changed``. Neighbouring legs that arrived on the same date count or don't count together:
+    they are summarised once, and what is copied for each of these dates is their summary. Legs
+    are brought together by passenger and day once, and all further steps work there.
     """
     day = Window.partitionBy("passenger_id", "day")
+    ordered = day.orderBy(*[F.col(c).asc_nulls_first() for c in LEG_ORDER])
     legs = legs.select("passenger_id", F.to_date("departs_at").alias("day"), *LEG_ORDER, F.to_date("received_at").alias("_received"))
-    dated = legs.withColumns({"_dates": F.collect_set("_received").over(day), "_since": F.min(F.when(changed, F.col("_received"))).over(day)})
-    wanted = F.filter("_dates", lambda d: (d >= F.col("_since")) & (d >= F.col("_received")) & (d <= last))
-    copies = dated.select("passenger_id", "day", *LEG_ORDER, F.explode(wanted).alias("as_of"))
     heavy = heavy_entities(legs, ["passenger_id", "day"])
-    return summarise(copies, ["passenger_id", "day", "as_of"], reset, heavy=heavy)
+    starts = ~F.col("_received").eqNullSafe(F.lag("_received").over(ordered))
+    cut = legs.withColumn("_starts", starts.cast("int")).withColumn("_stretch", F.sum("_starts").over(ordered))
+    stretches = summarise(cut, ["passenger_id", "day", "_stretch", "_received"], reset, heavy=heavy)
+    dated = stretches.withColumns({"_dates": F.collect_set("_received").over(day), "_since": F.min(F.when(changed, F.col("_received"))).over(day)})
+    wanted = F.filter("_dates", lambda d: (d >= F.col("_since")) & (d >= F.col("_received")) & (d <= last))
+    copies = dated.select("passenger_id", "day", "_stretch", "summary", F.explode(wanted).alias("as_of"))
+    return merged(copies, ["passenger_id", "day", "as_of"], "_stretch")
 
 
 def upsert_runs(legs: DataFrame, root: str, reset: str = DEFAULT_RESET, days_per_job: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 from pyspark.sql import Window
@@ -90,6 +91,32 @@ def test_a_long_catch_up_reads_the_legs_once_and_keeps_every_day(spark, scratch_
     assert upserts.runs_after(spark, scratch_dir, days[9].date()).collect() == [(1, 2, 11)]
 
 
+def _interleaved_legs(spark):
+    """Made-up legs of 30 passengers on three days, neighbours among them received on different dates."""
+    rng, rows = random.Random(5), []
+    for i in range(900):
+        t = dt.datetime(2025, 3, 1) + dt.timedelta(minutes=30 * rng.randrange(24 * 6))
+        received = dt.datetime(2025, 3, 4 + rng.choice([0, 0, 0, 1, 3, 6]), 12)
+        rows.append((rng.randrange(30), rng.randrange(3), rng.choice(["uk", "fr", "de", "it", None]), rng.choice(["uk", "fr", "es", None]), t.date(), t, received))
+    odd = [(None, 1, "fr", "de", None, t, received), (1, 1, "fr", "de", None, t, None), (2, 1, "fr", "de", None, None, received)]
+    return spark.createDataFrame(rows + rows[:50] + odd, FLIGHT_LEGS)
+
+
+def test_runs_upsert_with_neighbouring_legs_received_on_different_dates(spark, scratch_dir):
+    legs = _interleaved_legs(spark).where("received_at is not null").cache()
+    upserts.upsert_runs(legs, scratch_dir)
+    for day in [dt.date(2025, 3, d) for d in (4, 5, 6, 7, 10)]:
+        expected = longest_runs(legs.where(F.to_date("received_at") <= F.lit(day)))
+        assert set(upserts.runs_after(spark, scratch_dir, day).collect()) == set(expected.collect())
+
+
+def test_runs_upsert_copies_summaries_for_later_dates_and_not_legs(spark):
+    rows = upserts.summaries_as_of(_interleaved_legs(spark), F.lit(True), F.lit(dt.date(2025, 3, 31)))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    below_the_copies = plan[plan.rindex("Generate explode"):]
+    assert "AS _own" in below_the_copies  # runs are gathered first
+
+
 def test_runs_and_breaks_streams_restart_without_loss(spark, sf0001, scratch_dir):
     legs = read_table(spark, sf0001, "flight_legs")
     landing = os.path.join(scratch_dir, "landing")
