longest_runs_upsert: size tasks by rows, not by compressed bytes

Symptom: the upsert spilled more the more legs there were, although every day's legs can be worked on apart.
Evidence: Spark joined shuffled legs into tasks of 64 compressed MB, over 2 million legs each. By its event log for 18.2 million legs on 6 cores, 4,843 MB spilled to disk and the largest task held 1,057 MB.
Fix: legs, and the summaries read back, are dealt to one task per 250,000 rows, and to one per core at least.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2425 -> 1565 s, shuffle 2.53 -> 2.58 GB, spill 22.13 -> 0.00 GB, read 1.99 -> 2.04 GB, longest task 124 -> 16 s, peak JVM execution memory of a task 1476 -> 336 MB; at 6 GB of input CPU 14986 -> 8406 s, shuffle 15.58 -> 16.46 GB, spill 106.52 -> 6.81 GB, read 12.24 -> 12.38 GB, longest task 186 -> 18 s, peak JVM execution memory of a task 1342 -> 1107 MB; with hot keys, at 1 GB of input CPU 4852 -> 1674 s, shuffle 2.24 -> 2.28 GB, spill 43.60 -> 0.00 GB, read 1.91 -> 1.95 GB, longest task 264 -> 16 s, peak JVM execution memory of a task 2953 -> 302 MB.

@@ -28,6 +28,7 @@ from legwork.operators.run_summaries import merged, run_values, summarise
 from legwork.operators.sequence_scan import heavy_entities
 from legwork.operators.sequences import DEFAULT_RESET, LEG_ORDER
 from legwork.sources import store
+from legwork.streaming.tasks import tasks_for
 
 RUNS_SCHEMA = T.StructType(
     [
@@ -57,21 +58,22 @@ def batch_marks(df: DataFrame, label: Column) -> dict[str, str]:
     return {r["_label"]: f"{r.n}:{r.h}" for r in rows}
 
 
-def summaries_as_of(legs: DataFrame, changed: Column, last: Column, reset: str = DEFAULT_RESET) -> DataFrame:
+def summaries_as_of(legs: DataFrame, changed: Column, last: Column, tasks: int, reset: str = DEFAULT_RESET) -> DataFrame:
     """Run summaries per passenger_id, day of departure and date of arrival ``as_of``.
 
     Each covers the legs that departed on ``day`` and were received up to ``as_of``. There is
     one for every date up to ``last`` on which such a leg arrived, from the first on that is
     ``changed``. Neighbouring legs that arrived on the same date count or don't count together:
     they are summarised once, and what is copied for each of these dates is their summary. Legs
-    are brought together by passenger and day once, and all further steps work there.
+    are brought together by passenger and day once, in ``tasks`` tasks, and all further steps work there.
     """
     day = Window.partitionBy("passenger_id", "day")
     ordered = day.orderBy(*[F.col(c).asc_nulls_first() for c in LEG_ORDER])
     legs = legs.select("passenger_id", F.to_date("departs_at").alias("day"), *LEG_ORDER, F.to_date("received_at").alias("_received"))
     heavy = heavy_entities(legs, ["passenger_id", "day"])
     starts = ~F.col("_received").eqNullSafe(F.lag("_received").over(ordered))
-    cut = legs.withColumn("_starts", starts.cast("int")).withColumn("_stretch", F.sum("_starts").over(ordered))
+    dealt = legs.repartition(tasks, "passenger_id", "day")
+    cut = dealt.withColumn("_starts", starts.cast("int")).withColumn("_stretch", F.sum("_starts").over(ordered))
     stretches = summarise(cut, ["passenger_id", "day", "_stretch", "_received"], reset, heavy=heavy)
     dated = stretches.withColumns({"_dates": F.collect_set("_received").over(day), "_since": F.min(F.when(changed, F.col("_received"))).over(day)})
     wanted = F.filter("_dates", lambda d: (d >= F.col("_since")) & (d >= F.col("_received")) & (d <= last))
@@ -90,12 +92,13 @@ def upsert_runs(legs: DataFrame, root: str, reset: str = DEFAULT_RESET, days_per
     marks = batch_marks(legs, F.to_date("received_at").cast("string"))
     known = {label: mark for label, (_, mark) in store.latest_by_label(spark, f"{root}/days").items()}
     pending = sorted(d for d in marks if marks[d] != known.get(d))
+    tasks = tasks_for(spark, sum(int(mark.partition(":")[0]) for mark in marks.values()))
     step = days_per_job or max(1, len(pending))
     for i in range(0, len(pending), step):
         days = pending[i:i + step]
         # A batch that has changed also changes what later ones had found.
         last = F.lit(max([*days, *known])).cast("date")
-        rows = summaries_as_of(legs, F.col("_received").cast("string").isin(days), last, reset)
+        rows = summaries_as_of(legs, F.col("_received").cast("string").isin(days), last, tasks, reset)
         store.publish(rows.withColumn("version", F.lit(time.time_ns())), f"{root}/daily", tag=days[-1])
         applied = spark.createDataFrame([(d, marks[d]) for d in days], "day string, mark string")
         store.note(applied.select(F.concat_ws("|", "day", "mark").alias("tag")), f"{root}/days")
@@ -112,7 +115,7 @@ def runs_after(spark: SparkSession, root: str, day: dt.date | None = None, reset
         daily = daily.where(F.col("as_of") <= F.lit(day))
     newest = F.max_by("summary", F.struct("as_of", "version"))
     # A passenger's days are merged where they are found: summaries move once.
-    days = daily.repartition("passenger_id").groupBy("passenger_id", "day").agg(newest.alias("summary"))
+    days = daily.repartition(tasks_for(spark, daily.count()), "passenger_id").groupBy("passenger_id", "day").agg(newest.alias("summary"))
     return merged(days, ["passenger_id"], "day").select("passenger_id", *run_values(F.col("summary"), reset))
 
 

@@ -111,12 +111,19 @@ def test_runs_upsert_with_neighbouring_legs_received_on_different_dates(spark, s
 
 
 def test_runs_upsert_copies_summaries_for_later_dates_and_not_legs(spark):
-    rows = upserts.summaries_as_of(_interleaved_legs(spark), F.lit(True), F.lit(dt.date(2025, 3, 31)))
+    rows = upserts.summaries_as_of(_interleaved_legs(spark), F.lit(True), F.lit(dt.date(2025, 3, 31)), tasks=8)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     below_the_copies = plan[plan.rindex("Generate explode"):]
     assert "AS _own" in below_the_copies  # runs are gathered first
 
 
+def test_runs_upsert_deals_more_legs_to_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("legwork.streaming.tasks.ROWS_PER_TASK", 40)
+    upserts.upsert_runs(_interleaved_legs(spark).where("received_at is not null"), scratch_dir)
+    written = store.read_latest(spark, f"{scratch_dir}/daily")
+    assert written.select(F.input_file_name()).distinct().count() > 15  # of 952 legs, on 8 cores
+
+
 def test_runs_and_breaks_streams_restart_without_loss(spark, sf0001, scratch_dir):
     legs = read_table(spark, sf0001, "flight_legs")
     landing = os.path.join(scratch_dir, "landing")
